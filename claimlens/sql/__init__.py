@@ -24,4 +24,9 @@ def available() -> list[str]:
 
 def statement(name: str) -> str:
     """A single statement: the shared derivations as CTEs, then the query."""
-    return read("loaded_claims").rstrip().rstrip(";") + "\n" + read(name)
+    body = read(name)
+    lines = [ln for ln in body.splitlines() if not ln.lstrip().startswith("--")]
+    text = "\n".join(lines).lstrip()
+    if text[:4].upper() == "WITH":
+        text = "," + text[4:]
+    return read("loaded_claims").rstrip().rstrip(";") + "\n" + text
