@@ -99,3 +99,86 @@ def payer_mix_by_provider(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def patient_care_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
     return analyses.patient_care_episodes(source_star(spark, source_dir))
+
+
+# --- load stages and warehouse loads -------------------------------------------------
+
+from claimlens.operators import cleaning  # noqa: E402
+from claimlens.plans import incremental, pipeline  # noqa: E402
+from claimlens.plans.warehouse import Warehouse  # noqa: E402
+from claimlens.session import work_dir  # noqa: E402
+
+
+def fresh_warehouse(spark: SparkSession, purpose: str = "warehouse") -> Warehouse:
+    """An empty warehouse in a new folder under the session's checkpoint folder."""
+    return Warehouse(spark, work_dir(spark, purpose))
+
+
+def dedupe_claims(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cleaning.dedupe_claims(read_sources(spark, source_dir).raw_claims)
+
+
+def standardize_claims(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cleaning.standardize_claims(cleaning.dedupe_claims(read_sources(spark, source_dir).raw_claims))
+
+
+def quarantine_claims(spark: SparkSession, source_dir: str) -> DataFrame:
+    prepared = prepare_load(read_sources(spark, source_dir))
+    return pipeline.write_reject_log(prepared.tagged, fresh_warehouse(spark), pipeline.load_time())
+
+
+def load_claims_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    report = pipeline.load_claims_warehouse(read_sources(spark, source_dir), fresh_warehouse(spark))
+    return report.fact.orderBy("claim_key")
+
+
+def reconcile_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pipeline.load_claims_warehouse(read_sources(spark, source_dir), fresh_warehouse(spark)).audit
+
+
+def stage_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pipeline.load_claims_warehouse(read_sources(spark, source_dir), fresh_warehouse(spark)).stage_counts
+
+
+def staging_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pipeline.staging_row_counts(read_sources(spark, source_dir))
+
+
+def _load_dimension(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    return pipeline.load_one_dimension(read_sources(spark, source_dir), fresh_warehouse(spark), table)
+
+
+def load_payer_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _load_dimension(spark, source_dir, "dim_payer").orderBy("payer_id")
+
+
+def load_provider_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _load_dimension(spark, source_dir, "dim_provider").orderBy("provider_id")
+
+
+def load_cpt_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _load_dimension(spark, source_dir, "dim_cpt").orderBy("cpt_code")
+
+
+def load_denial_reason_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _load_dimension(spark, source_dir, "dim_denial_reason").orderBy("denial_code")
+
+
+def load_calendar_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _load_dimension(spark, source_dir, "dim_date").orderBy("date_key")
+
+
+def _incremental(spark: SparkSession, source_dir: str) -> incremental.IncrementalState:
+    return incremental.load_all_batches(read_sources(spark, source_dir), fresh_warehouse(spark, "incremental"))
+
+
+def incremental_claims_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _incremental(spark, source_dir).fact().orderBy("claim_key")
+
+
+def assign_claim_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _incremental(spark, source_dir).fact().select("claim_id", "source_file", "claim_key").orderBy("claim_key")
+
+
+def reconcile_batches(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _incremental(spark, source_dir).reconciliation().orderBy("source_file")

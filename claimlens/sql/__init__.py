@@ -10,6 +10,10 @@ from __future__ import annotations
 from importlib import resources
 
 
+# Queries whose SQL states only some of the result columns (the rest are open).
+PARTIAL = {"quarantine_claims": ("claim_id", "rejection_reason")}
+
+
 def read(name: str) -> str:
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()
 

@@ -19,12 +19,16 @@ ORDERED = {
     "payment_aging",
     "top_denial_category_by_payer",
     "denial_rate_by_payer_procedure",
+    "load_claims_warehouse",
 }
 
 
 @pytest.mark.parametrize("name", sql.available())
 def test_matches_reference_sql(spark, sf_medium, name):
-    got = [tuple(r) for r in getattr(jobs, name)(spark, sf_medium).collect()]
+    df = getattr(jobs, name)(spark, sf_medium)
+    if name in sql.PARTIAL:
+        df = df.select(*sql.PARTIAL[name])
+    got = [tuple(r) for r in df.collect()]
     want = reference_rows(sf_medium, name)
     ok, why = rows_equal(got, want, ordered=name in ORDERED)
     assert ok, f"{name}: {why}"
