@@ -182,3 +182,44 @@ def assign_claim_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def reconcile_batches(spark: SparkSession, source_dir: str) -> DataFrame:
     return _incremental(spark, source_dir).reconciliation().orderBy("source_file")
+
+
+# --- data quality ----------------------------------------------------------------------
+
+from claimlens.operators import quality  # noqa: E402
+
+
+def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_unique(read_sources(spark, source_dir))
+
+
+def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    prepared = prepare_load(read_sources(spark, source_dir), validate=False)
+    return quality.check_not_null(prepared.sources, prepared.typed)
+
+
+def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    prepared = prepare_load(read_sources(spark, source_dir), validate=False)
+    return quality.check_foreign_keys(prepared.typed, prepared.refs)
+
+
+def check_lengths(spark: SparkSession, source_dir: str) -> DataFrame:
+    prepared = prepare_load(read_sources(spark, source_dir), validate=False)
+    return quality.check_lengths(prepared.sources, prepared.typed)
+
+
+def data_quality_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.data_quality_profile(read_sources(spark, source_dir).raw_claims)
+
+
+def duplicate_claim_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.duplicate_claim_report(read_sources(spark, source_dir).raw_claims)
+
+
+def resubmitted_claims(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.resubmitted_claims(read_sources(spark, source_dir).raw_claims)
+
+
+def row_rejections_by_file(spark: SparkSession, source_dir: str) -> DataFrame:
+    prepared = prepare_load(read_sources(spark, source_dir), validate=False)
+    return quality.row_rejections_by_file(prepared.sources.raw_claims, prepared.refs)

@@ -172,11 +172,15 @@ def required_columns_present(sources) -> None:
             raise ValueError(f"source {name} is missing columns {missing}")
 
 
-def prepare_load(sources, rules: int = ALL_RULES) -> PreparedLoad:
-    """Validate the dimension files (one small job) and plan every claim stage."""
+def prepare_load(sources, rules: int = ALL_RULES, validate: bool = True) -> PreparedLoad:
+    """Validate the dimension files (one small job) and plan every claim stage.
+
+    With ``validate=False`` (for checks that report problems rather than fail
+    on them) nothing runs and dimension sizes are counted when joins need them.
+    """
     required_columns_present(sources)
     staged = stage_dimensions(sources)
-    dim_rows = validate_dimensions(staged)
+    dim_rows = validate_dimensions(staged) if validate else {}
     bounds = {DIMENSIONS[t].source: n for t, n in dim_rows.items()}
     refs = ReferenceKeys.from_sources(sources, bounds)
     deduped = dedupe_claims(sources.raw_claims)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from claimlens import sql
 from claimlens.plans import jobs
+from tests.conftest import data_root
 from tests.helpers import reference_rows, rows_equal
 
 # Queries whose result order is part of their definition.
@@ -23,12 +26,14 @@ ORDERED = {
 }
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sql.available())
-def test_matches_reference_sql(spark, sf_medium, name):
-    df = getattr(jobs, name)(spark, sf_medium)
+def test_matches_reference_sql(spark, name, folder):
+    source_dir = os.path.join(data_root(), folder)
+    df = getattr(jobs, name)(spark, source_dir)
     if name in sql.PARTIAL:
         df = df.select(*sql.PARTIAL[name])
     got = [tuple(r) for r in df.collect()]
-    want = reference_rows(sf_medium, name)
+    want = reference_rows(source_dir, name)
     ok, why = rows_equal(got, want, ordered=name in ORDERED)
     assert ok, f"{name}: {why}"
