@@ -223,3 +223,90 @@ def resubmitted_claims(spark: SparkSession, source_dir: str) -> DataFrame:
 def row_rejections_by_file(spark: SparkSession, source_dir: str) -> DataFrame:
     prepared = prepare_load(read_sources(spark, source_dir), validate=False)
     return quality.row_rejections_by_file(prepared.sources.raw_claims, prepared.refs)
+
+
+# --- measures and report datasets -------------------------------------------------------
+
+from claimlens.operators import measures, reports  # noqa: E402
+
+# Default report slicers of the slicing job: service year 2025, two government payer types.
+DEFAULT_SLICERS = {"year": [2025], "payer_type": ["Medicaid", "Medicare Advantage"]}
+
+
+def measures_by_payer_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    names = [
+        "total_claims", "denied_claims", "denial_rate", "paid_claims", "pending_claims", "total_billed",
+        "total_denied_billed", "total_paid", "avg_days_to_payment", "provider_denial_rate_min_volume",
+    ]
+    star = source_star(spark, source_dir)
+    return measures.evaluate_measures(star, names, ["payer_name", "year", "month"]).orderBy(
+        "payer_name", "year", "month"
+    )
+
+
+def measures_under_status_filter(spark: SparkSession, source_dir: str, statuses=("Denied",)) -> DataFrame:
+    names = ["total_claims", "denied_claims", "paid_claims", "pending_claims", "avg_days_to_payment"]
+    star = source_star(spark, source_dir)
+    return measures.evaluate_measures(star, names, ["payer_name"], {"claim_status": list(statuses)}).orderBy(
+        "payer_name"
+    )
+
+
+def denial_rate_prior_period(spark: SparkSession, source_dir: str, years=None) -> DataFrame:
+    star = source_star(spark, source_dir)
+    filters = {"year": list(years)} if years is not None else None
+    out = measures.evaluate_measures(
+        star, ["denial_rate", "denial_rate_prior_period", "denial_rate_mom_change"], ["payer_name", "year", "month"],
+        filters,
+    )
+    return out.select(
+        "payer_name", "year", "month", "denial_rate", "prior_denial_rate", "has_prior", "mom_change"
+    ).orderBy("payer_name", "year", "month")
+
+
+def share_of_denied_dollars(spark: SparkSession, source_dir: str, categories=None) -> DataFrame:
+    star = source_star(spark, source_dir)
+    filters = {"denial_category": list(categories)} if categories is not None else None
+    return measures.evaluate_measures(
+        star, ["total_denied_billed", "share_of_denied_dollars"], ["payer_name", "denial_category"], filters
+    ).orderBy("payer_name", "denial_category")
+
+
+def provider_min_volume_rate(spark: SparkSession, source_dir: str, min_claims: int = 50) -> DataFrame:
+    star = source_star(spark, source_dir)
+    return measures.evaluate_measures(
+        star, ["total_claims", "denial_rate", "provider_denial_rate_min_volume"], ["provider_name"],
+        min_volume=min_claims,
+    ).orderBy("provider_name")
+
+
+def slice_claims(spark: SparkSession, source_dir: str, filters=None) -> DataFrame:
+    """Fact rows (with their keys, so a load runs first) restricted by the report slicers."""
+    report = pipeline.load_claims_warehouse(read_sources(spark, source_dir), fresh_warehouse(spark))
+    star = report.star()
+    return star.sliced(DEFAULT_SLICERS if filters is None else filters).fact.orderBy("claim_key")
+
+
+def evaluate_measures_any_slice(
+    spark: SparkSession, source_dir: str, by=("payer_type", "year", "month"), filters=None, names=None
+) -> DataFrame:
+    """All thirteen measures at the given grain and slicers (default: payer type by month)."""
+    star = source_star(spark, source_dir)
+    out = measures.evaluate_measures(star, names or list(measures.MEASURES), list(by), filters)
+    return out.orderBy(*by) if by else out
+
+
+def reconcile_measures(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.reconcile_measures(source_star(spark, source_dir))
+
+
+def executive_summary(spark: SparkSession, source_dir: str, filters=None) -> DataFrame:
+    return reports.executive_summary(source_star(spark, source_dir), filters)
+
+
+def denial_root_cause(spark: SparkSession, source_dir: str, filters=None) -> DataFrame:
+    return reports.denial_root_cause(source_star(spark, source_dir), filters)
+
+
+def provider_procedure_detail(spark: SparkSession, source_dir: str, filters=None) -> DataFrame:
+    return reports.provider_procedure_detail(source_star(spark, source_dir), filters)

@@ -33,4 +33,6 @@ def statement(name: str) -> str:
     text = "\n".join(lines).lstrip()
     if text[:4].upper() == "WITH":
         text = "," + text[4:]
+    elif not text.startswith(","):
+        text = text
     return read("loaded_claims").rstrip().rstrip(";") + "\n" + text
