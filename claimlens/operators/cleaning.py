@@ -54,12 +54,16 @@ def claim_id_key(c: Column | str = "claim_id") -> Column:
     return strip_spaces(c)
 
 
-def survivor_struct(columns=SURVIVOR_ORDER) -> Column:
-    """A struct whose ascending order is the survivor order, nulls last."""
+def survivor_struct(columns=SURVIVOR_ORDER, prefix: str = "") -> Column:
+    """A struct whose ascending order is the survivor order, nulls last.
+
+    ``prefix`` reads the raw columns from a struct column (``"__raw."``).
+    """
     fields = []
     for i, c in enumerate(columns):
-        fields.append(F.col(c).isNull().alias(f"n{i}"))
-        fields.append(F.col(c).alias(f"v{i}"))
+        col = F.col(f"{prefix}{c}")
+        fields.append(col.isNull().alias(f"n{i}"))
+        fields.append(col.alias(f"v{i}"))
     return F.struct(*fields)
 
 

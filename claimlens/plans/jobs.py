@@ -310,3 +310,53 @@ def denial_root_cause(spark: SparkSession, source_dir: str, filters=None) -> Dat
 
 def provider_procedure_detail(spark: SparkSession, source_dir: str, filters=None) -> DataFrame:
     return reports.provider_procedure_detail(source_star(spark, source_dir), filters)
+
+
+# --- streaming -------------------------------------------------------------------------
+
+import os  # noqa: E402
+
+from claimlens.streaming import feed as stream  # noqa: E402
+
+FEED_PATTERN = "raw_claims.parquet"
+
+
+def _stream_setup(spark: SparkSession, source_dir: str):
+    prepared = prepare_load(read_sources(spark, source_dir))
+    work = work_dir(spark, "stream")
+    return stream.read_feed(spark, source_dir, FEED_PATTERN), prepared.refs, work
+
+
+def stream_claims_to_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    feed, refs, work = _stream_setup(spark, source_dir)
+    out = os.path.join(work, "fact_claims")
+    stream.fact_ingest_stream(feed, refs, out, os.path.join(work, "checkpoint"), os.path.join(work, "_staging"))
+    return spark.read.parquet(out).drop("batch").orderBy("claim_key")
+
+
+def stream_reject_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    feed, refs, work = _stream_setup(spark, source_dir)
+    out = os.path.join(work, "reject_log")
+    stream.reject_log_stream(feed, refs, out, os.path.join(work, "checkpoint"))
+    return spark.read.parquet(out)
+
+
+def stream_daily_intake(spark: SparkSession, source_dir: str) -> DataFrame:
+    feed, refs, work = _stream_setup(spark, source_dir)
+    out = os.path.join(work, "daily_intake")
+    stream.daily_intake_stream(feed, refs, out, os.path.join(work, "checkpoint"))
+    return spark.read.parquet(out).orderBy("received_day", "payer")
+
+
+def stream_status_change_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    feed, _, work = _stream_setup(spark, source_dir)
+    out = os.path.join(work, "status_alerts")
+    stream.status_change_stream(feed, out, os.path.join(work, "checkpoint"))
+    return spark.read.parquet(out).orderBy("claim_id", "received_at")
+
+
+def stream_hourly_arrivals_watermarked(spark: SparkSession, source_dir: str) -> DataFrame:
+    feed, _, work = _stream_setup(spark, source_dir)
+    out = os.path.join(work, "hourly_arrivals")
+    stream.hourly_arrivals_stream(feed, out, os.path.join(work, "checkpoint"))
+    return spark.read.parquet(out).orderBy("window_start", "payer")
