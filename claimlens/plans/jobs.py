@@ -360,3 +360,48 @@ def stream_hourly_arrivals_watermarked(spark: SparkSession, source_dir: str) ->
     out = os.path.join(work, "hourly_arrivals")
     stream.hourly_arrivals_stream(feed, out, os.path.join(work, "checkpoint"))
     return spark.read.parquet(out).orderBy("window_start", "payer")
+
+
+# --- statistics and models -------------------------------------------------------------
+
+from claimlens.operators import models, statistics  # noqa: E402
+
+
+def approx_distinct_patients_by_payer(spark: SparkSession, source_dir: str) -> DataFrame:
+    return statistics.approx_distinct_patients_by_payer(source_star(spark, source_dir))
+
+
+def approx_billed_percentiles_by_procedure(spark: SparkSession, source_dir: str) -> DataFrame:
+    return statistics.approx_billed_percentiles_by_procedure(source_star(spark, source_dir))
+
+
+def approx_top_patients(spark: SparkSession, source_dir: str) -> DataFrame:
+    return statistics.approx_top_patients(source_star(spark, source_dir))
+
+
+def billed_amount_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return statistics.billed_amount_outliers(source_star(spark, source_dir))
+
+
+def provider_denial_rate_shrinkage(spark: SparkSession, source_dir: str) -> DataFrame:
+    return statistics.provider_denial_rate_shrinkage(source_star(spark, source_dir))
+
+
+def shared_patient_provider_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    return statistics.shared_patient_provider_groups(source_star(spark, source_dir))
+
+
+def denial_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.denial_risk_model(source_star(spark, source_dir))
+
+
+def denial_category_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.denial_category_classifier(source_star(spark, source_dir))
+
+
+def payment_delay_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.payment_delay_model(source_star(spark, source_dir))
+
+
+def claim_volume_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.claim_volume_forecast(source_star(spark, source_dir))
