@@ -17,10 +17,11 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlens.functions.shipping import ship_by_value
+from claimlens.operators.statistics import group_medians
 from claimlens.plans.star import Star
 
 ship_by_value(__name__)
@@ -65,32 +66,86 @@ def denial_risk_model(star: Star, reg: float = 0.001) -> DataFrame:
     return out
 
 
-def denial_category_classifier(star: Star, reg: float = 0.001) -> DataFrame:
-    """Likely denial category of each 2025 denied claim, from a multinomial model fit on 2024."""
-    reasons = star.dim("dim_denial_reason").select("denial_code", "denial_category")
-    rows = submission_features(star).where(F.col("is_denied") & (F.col("denial_code") != "NONE")).join(
-        reasons, "denial_code"
+def _mode_predictions(train: DataFrame, target: DataFrame, keys: list[str]) -> DataFrame:
+    """Most frequent training category per ``keys`` group (ties by name), else the overall one."""
+    counts = train.groupBy(*keys, "denial_category").agg(F.count("*").alias("__n"))
+    top = (
+        counts.withColumn(
+            "__r", F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("__n"), "denial_category"))
+        )
+        .where(F.col("__r") == 1)
+        .select(*keys, F.col("denial_category").alias("__mode"))
     )
-    train = rows.where(F.col("__year") == TRAIN_YEAR).persist()
+    overall = (
+        train.groupBy("denial_category").agg(F.count("*").alias("__n"))
+        .orderBy(F.desc("__n"), "denial_category").limit(1)
+        .select(F.col("denial_category").alias("__overall"))
+    )
+    return target.join(top, keys, "left").crossJoin(F.broadcast(overall)).withColumn(
+        "predicted_category", F.coalesce("__mode", "__overall")
+    )
+
+
+def _logistic_predictions(train: DataFrame, target: DataFrame, reg: float) -> DataFrame:
     label_ix = StringIndexer(inputCol="denial_category", outputCol="label", handleInvalid="error").fit(train)
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=100, family="multinomial")
     model = Pipeline(stages=_encoder(None) + [lr]).fit(label_ix.transform(train))
-    scored = model.transform(rows.where(F.col("__year") == SCORE_YEAR))
     labels = F.array(*[F.lit(v) for v in label_ix.labels])
-    return scored.select(
-        "claim_id", F.element_at(labels, F.col("prediction").cast("int") + 1).alias("predicted_category")
-    ).orderBy("claim_id")
+    return model.transform(target).withColumn(
+        "predicted_category", F.element_at(labels, F.col("prediction").cast("int") + 1)
+    )
 
 
-def _median_by(train: DataFrame, keys: list[str], label: str, name: str) -> DataFrame:
-    return train.groupBy(*keys).agg(
-        F.percentile_approx(label, 0.5, 10000).cast("double").alias(name), F.count("*").alias(f"{name}_n")
+def denial_category_classifier(star: Star, regs=(0.01, 0.1), margin: float = 0.01) -> DataFrame:
+    """Likely denial category of each 2025 denied claim (with a code), learned from 2024.
+
+    Candidates: the payer's most frequent category, the most frequent per payer
+    and procedure category (backed off to the overall one), and multinomial
+    logistic models.  Each is fit on January to September 2024 and scored on
+    October to December; the payer's most frequent category stays unless
+    another candidate is more accurate there by more than ``margin``.  The
+    chosen candidate is refit on all of 2024.
+    """
+    reasons = star.dim("dim_denial_reason").select("denial_code", "denial_category")
+    cats = star.dim("dim_cpt").select("cpt_code", F.col("category").alias("cpt_category"))
+    rows = (
+        submission_features(star)
+        .where(F.col("is_denied") & (F.col("denial_code") != "NONE"))
+        .join(reasons, "denial_code")
+        .join(cats, "cpt_code", "left")
     )
+    train_all = rows.where(F.col("__year") == TRAIN_YEAR).persist()
+    fit_part = train_all.where(F.col("__month") <= 9)
+    holdout = train_all.where(F.col("__month") > 9)
+    candidates = [("mode", ["payer_id"]), ("mode", ["payer_id", "cpt_category"])] + [("logistic", r) for r in regs]
+
+    def predict(kind, arg, train, target):
+        if kind == "mode":
+            return _mode_predictions(train, target, arg)
+        return _logistic_predictions(train, target, arg)
+
+    best, best_acc = candidates[0], None
+    for kind, arg in candidates:
+        acc = predict(kind, arg, fit_part, holdout).agg(
+            F.avg((F.col("predicted_category") == F.col("denial_category")).cast("double"))
+        ).first()[0]
+        if acc is None:
+            continue
+        if best_acc is None:
+            best, best_acc = (kind, arg), acc
+        elif acc > best_acc + margin:
+            best, best_acc = (kind, arg), acc
+    scored = predict(best[0], best[1], train_all, rows.where(F.col("__year") == SCORE_YEAR))
+    return scored.select("claim_id", "predicted_category").orderBy("claim_id")
+
+
+def _median_by(train: DataFrame, keys: list[str], label: str, name: str) -> DataFrame:
+    return group_medians(train.select(*keys, label), keys, label, name)
 
 
 def _delay_predictions(train: DataFrame, target: DataFrame, keys: list[str] | None, min_rows: int) -> DataFrame:
     """Median days per payer, refined by ``keys`` groups with at least ``min_rows`` rows."""
-    overall = train.agg(F.percentile_approx("days", 0.5, 10000).cast("double").alias("__all"))
+    overall = group_medians(train.select(F.lit(1).alias("__k"), "days"), "__k", "days", "__all").select("__all")
     payer = _median_by(train, ["payer_id"], "days", "__payer")
     out = target.crossJoin(F.broadcast(overall)).join(payer, "payer_id", "left")
     pred = F.coalesce(F.col("__payer"), F.col("__all"))

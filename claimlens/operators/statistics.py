@@ -72,37 +72,37 @@ def approx_top_patients(star: Star, k: int = 100) -> DataFrame:
 # --- exact medians and robust outliers -----------------------------------------------
 
 
-def _group_medians(values: DataFrame, group: str, value: str, out: str) -> DataFrame:
+def group_medians(values: DataFrame, group, value: str, out: str) -> DataFrame:
     """Exact median of ``value`` per ``group`` (mean of the two middle values when even).
 
-    Values are first counted per (group, value), so each group's window sorts
-    its distinct values only; positions come from running counts.
+    ``group`` is a column name or a list of them.  Values are first counted
+    per (group, value), so each group's window sorts its distinct values
+    only; positions come from running counts.
     """
-    counted = values.groupBy(group, value).agg(F.count("*").alias("__c"))
-    w = Window.partitionBy(group).orderBy(value)
+    keys = [group] if isinstance(group, str) else list(group)
+    counted = values.groupBy(*keys, value).agg(F.count("*").alias("__c"))
+    w = Window.partitionBy(*keys).orderBy(value)
     ranked = counted.select(
-        group,
+        *keys,
         value,
         F.sum("__c").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("__hi"),
-        F.sum("__c").over(Window.partitionBy(group)).alias("__n"),
+        F.sum("__c").over(Window.partitionBy(*keys)).alias("__n"),
     )
     lo_pos = F.floor((F.col("__n") + 1) / 2)
     hi_pos = F.floor(F.col("__n") / 2) + 1
-    ranked = ranked.withColumn(
-        "__start", F.coalesce(F.lag("__hi").over(w), F.lit(0)) + 1
-    )
+    ranked = ranked.withColumn("__start", F.coalesce(F.lag("__hi").over(w), F.lit(0)) + 1)
     first = F.when((F.col("__start") <= lo_pos) & (lo_pos <= F.col("__hi")), F.col(value).cast("double"))
     second = F.when((F.col("__start") <= hi_pos) & (hi_pos <= F.col("__hi")), F.col(value).cast("double"))
-    return ranked.groupBy(group).agg(((F.max(first) + F.max(second)) / 2).alias(out))
+    return ranked.groupBy(*keys).agg(((F.max(first) + F.max(second)) / 2).alias(out), F.max("__n").alias(f"{out}_n"))
 
 
 def billed_amount_outliers(star: Star, threshold: float = 5.0) -> DataFrame:
     """Claims whose billed amount has robust z-score beyond ``threshold`` for their procedure."""
     fact = star.fact.select("claim_id", "cpt_code", "billed_amount")
-    medians = _group_medians(fact, "cpt_code", "billed_amount", "median_billed")
+    medians = group_medians(fact, "cpt_code", "billed_amount", "median_billed").drop("median_billed_n")
     with_med = fact.join(medians, "cpt_code")
     deviations = with_med.select("cpt_code", F.abs(F.col("billed_amount").cast("double") - F.col("median_billed")).alias("__dev"))
-    mads = _group_medians(deviations, "cpt_code", "__dev", "mad")
+    mads = group_medians(deviations, "cpt_code", "__dev", "mad").drop("mad_n")
     scored = with_med.join(mads, "cpt_code").where(F.col("mad") > 0)
     z = (F.col("billed_amount").cast("double") - F.col("median_billed")) / (F.lit(1.4826) * F.col("mad"))
     return (
