@@ -149,3 +149,14 @@ def test_models_beat_their_baselines(spark, sf_medium):
     mae = (m["predicted_days"] - m["days"]).abs().mean()
     base_mae = (m["payer_id"].map(med).fillna(ptr["days"].median()) - m["days"]).abs().mean()
     assert mae <= base_mae + 1e-9
+
+
+def test_forecast_beats_repeating_september(spark, sf_medium):
+    star = source_star(spark, sf_medium)
+    fc = models.claim_volume_forecast(star).toPandas()
+    f = star.claims("payer").toPandas()
+    d = pd.to_datetime(f["service_date"])
+    sept = f[(d.dt.year == 2025) & (d.dt.month == 9)].groupby("payer_name").size()
+    naive = fc["payer_name"].map(sept).fillna(0)
+    assert (fc["forecast_claims"] >= 0).all()
+    assert (fc["forecast_claims"] - fc["actual_claims"]).abs().sum() <= (naive - fc["actual_claims"]).abs().sum()
