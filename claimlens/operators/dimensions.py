@@ -142,9 +142,13 @@ def validate_dimensions(staged: dict[str, DataFrame], max_reported: int = 20) ->
     for table, df in staged.items():
         s = staged_summary(df, DIMENSIONS[table])
         summary = s if summary is None else summary.unionByName(s)
-    rows = summary.where(F.col("problem") == "rows").collect()
-    counts = {r["dimension"]: int(r["detail"]) for r in rows}
-    problems = summary.where(F.col("problem") != "rows").limit(max_reported).collect()
+    fetched = (
+        summary.where(F.col("problem") == "rows")
+        .unionByName(summary.where(F.col("problem") != "rows").limit(max_reported))
+        .collect()
+    )
+    counts = {r["dimension"]: int(r["detail"]) for r in fetched if r["problem"] == "rows"}
+    problems = [r for r in fetched if r["problem"] != "rows"]
     if problems:
         listed = "; ".join(f"{p['dimension']}: {p['problem']} ({p['detail']})" for p in problems)
         raise DimensionLoadError(f"dimension files cannot be loaded: {listed}")

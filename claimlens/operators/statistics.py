@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from claimlens.functions.shipping import ship_by_value
 from claimlens.plans.star import Star
+from claimlens.session import shared_root
 
 ship_by_value(__name__)
 
@@ -224,6 +225,7 @@ def provider_denial_rate_shrinkage(star: Star) -> DataFrame:
     per = star.fact.groupBy("provider_id").agg(
         F.count("*").alias("n"), F.count_if(F.col("is_denied")).alias("d")
     )
+    shared_root(star.fact.sparkSession)
     pairs = per.groupBy("n", "d").agg(F.count("*").alias("w")).checkpoint()
     a, b = fit_beta_binomial(pairs)
     names = star.dim("dim_provider").select("provider_id", "provider_name")
@@ -283,6 +285,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     takes the smallest label among a vertex and its neighbours, then jumps to
     the label of that label; lineage is cut with ``checkpoint`` every round.
     """
+    shared_root(vertices.sparkSession)
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).checkpoint()
     labels = vertices.select("id", F.col("id").alias("label")).checkpoint()
     for _ in range(max_rounds):

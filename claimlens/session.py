@@ -9,6 +9,7 @@ session has none, as local runs and tests do.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,14 +34,28 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     return fallback
 
 
-def work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the shared checkpoint folder for one run of a job."""
+def shared_root(spark: SparkSession) -> str:
+    """The shared checkpoint folder, also registered for ``DataFrame.checkpoint``.
+
+    On a cluster the folder must come from the session setting.  A local
+    session without one (a single machine, where a local folder is shared by
+    all executor threads) gets a new temporary folder.
+    """
     root = checkpoint_dir(spark)
     if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_SETTING} is not set; jobs that write need a shared folder for their tables"
-        )
-    return os.path.join(root, "claimlens", f"{purpose}-{uuid.uuid4().hex[:12]}")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_SETTING} is not set; jobs that write need a folder every executor can reach"
+            )
+        root = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="claimlens-"))
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return root
+
+
+def work_dir(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder under the shared checkpoint folder for one run of a job."""
+    return os.path.join(shared_root(spark), "claimlens", f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
 def local_session(app: str = "claimlens", cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
