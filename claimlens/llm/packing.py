@@ -29,24 +29,37 @@ BINS = 64  # of the histogram of lengths
 class WordEncoder:
     """Token ids of texts as little-endian unsigned 32-bit bytes.
 
-    For tokenizers that never join text across blanks: each blank-separated
-    piece is encoded once and remembered, up to ``most`` pieces.
+    For tokenizers that lower-case, and never join text across blanks or a
+    letter with a mark after it: each word is encoded once and remembered, up
+    to ``most`` words, and its forms in capitals or before a full stop or
+    comma are derived.
     """
 
-    def __init__(self, path: str, most: int = 400_000):
+    def __init__(self, path: str, most: int = 1_000_000):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.most, self.known = Tokenizer.from_file(path), most, {}
 
+    def encode(self, words: list[bytes]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
+        return [np.array(f.ids, "<u4").tobytes() for f in found]
+
     def __call__(self, text: str) -> bytes:
-        pieces = text.replace("\n", " ").split(" ")
-        if new := [p for p in set(pieces) if p not in self.known]:
-            if len(self.known) + len(new) > self.most:
-                self.known.clear()
+        data = text.encode()
+        if b"<|" in data:  # may be a special token, which is told by its case
+            return self.encode([data])[0]
+        pieces = data.lower().replace(b"\n", b" ").split(b" ")
+        known = self.known
+        if new := [p for p in set(pieces) if p not in known]:
+            if len(known) + 2 * len(new) > self.most:
+                known.clear()
                 new = list(set(pieces))
-            for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[piece] = np.array(found.ids, "<u4").tobytes()
-        return b"".join(map(self.known.__getitem__, pieces))
+            marked = [p for p in new if p[-1:] in (b".", b",") and p[-2:-1].isalpha()]
+            words = {b".", b",", *(p[:-1] for p in marked), *(set(new).difference(marked))}
+            words = [w for w in words if w not in known]
+            known.update(zip(words, self.encode(words)))
+            known.update((p, known[p[:-1]] + known[p[-1:]]) for p in marked)
+        return b"".join(map(known.__getitem__, pieces))
 
 
 def token_lengths(docs: DataFrame, tokenizer: str, id: str, text: str, window: int, end_id: int) -> DataFrame:
