@@ -141,7 +141,7 @@ def simhash_groups(docs: DataFrame, id: str = "doc_id", text: str = "text", shin
 
 def drop_near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", shingle: int = 3, distance: int = 3) -> DataFrame:
     """``docs`` with one document of each group: that with the smallest id.  Ids must be unique."""
-    key = fresh(docs, "kept_id")
+    key = fresh(docs, "dropped_id")
     groups = simhash_groups(docs, id, text, shingle, distance)
-    kept = saved(groups.where(F.col(id) == F.col("component_id")).select(F.col(id).alias(key)), "kept-documents")
-    return docs.join(kept, F.col(id) == F.col(key), "left_semi")
+    dropped = saved(groups.where(F.col(id) != F.col("component_id")).select(F.col(id).alias(key)), "near-duplicates")
+    return docs.join(dropped, F.col(id) == F.col(key), "left_anti")
