@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from claimlens.schemas import CLAIM_STATUSES
 
-_INT_PATTERN = r"^-?[0-9]+$"
-_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_AMOUNT_PATTERN = r"^(-?)([0-9]+)(\.([0-9]+))?$"
+_INT_PATTERN = r"^-?[0-9]+\z"
+_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_AMOUNT_PATTERN = r"^(-?)([0-9]+)(\.([0-9]+))?\z"
 
 
 def _col(c: Column | str) -> Column:

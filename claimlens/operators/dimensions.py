@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from claimlens.schemas import DIMENSION_WIDTHS, NOT_DENIED_ROW
+from claimlens.schemas import DIMENSION_WIDTHS, NOT_DENIED_CODE, NOT_DENIED_ROW
 
 
 class DimensionLoadError(ValueError):
@@ -88,10 +88,10 @@ def sentinel_reason(spark: SparkSession) -> DataFrame:
 
 
 def with_sentinel(staged_reasons: DataFrame) -> DataFrame:
-    """Staged denial reasons plus the sentinel row, unless its code is present."""
+    """The sentinel row plus the staged denial reasons; a file row with the sentinel's code gives way to it."""
     sentinel = sentinel_reason(staged_reasons.sparkSession)
-    missing = sentinel.join(staged_reasons.select("denial_code"), "denial_code", "left_anti")
-    return staged_reasons.unionByName(missing.select(*staged_reasons.columns))
+    others = staged_reasons.where(~F.col("denial_code").eqNullSafe(NOT_DENIED_CODE))
+    return sentinel.unionByName(others.select(*sentinel.columns))
 
 
 def dimension_violations(staged: DataFrame, spec: DimensionSpec) -> DataFrame:

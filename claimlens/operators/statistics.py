@@ -217,6 +217,8 @@ def fit_beta_binomial(pairs: DataFrame, max_iter: int = 100, tol: float = 1e-10)
         a, b = best
         if moved < tol:
             break
+    else:
+        raise ArithmeticError(f"the beta-binomial fit did not settle in {max_iter} steps")
     return a, b
 
 
@@ -278,7 +280,7 @@ def shared_patient_links(star: Star, min_shared: int = 3) -> DataFrame:
     return pairs.groupBy("a", "b").agg(F.sum("shared").alias("shared")).where(F.col("shared") >= min_shared)
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Smallest vertex id of each vertex's component, by min-label propagation.
 
     ``vertices`` has column ``id``; ``edges`` has ``a`` and ``b``.  Each round
@@ -288,7 +290,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     shared_root(vertices.sparkSession)
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).checkpoint()
     labels = vertices.select("id", F.col("id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         nbr = both.join(labels.withColumnRenamed("id", "a"), "a").groupBy("b").agg(F.min("label").alias("nl"))
         stepped = labels.join(nbr.withColumnRenamed("b", "id"), "id", "left").select(
             "id", F.least("label", F.coalesce("nl", "label")).alias("label")

@@ -1,9 +1,8 @@
 """Runnable jobs: each takes a Spark session and the folder holding the sources.
 
-A job reads the six source tables, runs the load stages it depends on, and
-returns the result DataFrame.  Analysis jobs plan the load lazily
-(``prepare_load``) so Catalyst reads only the columns the analysis needs;
-jobs whose result is a written table run the real load into a fresh folder
+Analysis jobs read the stored star of the folder, which the first of them
+loads (``stored_star``); the others run the load stages they depend on.  Jobs
+whose result is a written table run the real load into a fresh folder
 under the session's checkpoint folder and return the table read back.
 """
 
@@ -13,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimlens.operators import analyses
 from claimlens.plans.star import Star, prepare_load
+from claimlens.plans.stored import stored_star
 from claimlens.sources.files import read_sources
 
 
 def source_star(spark: SparkSession, source_dir: str) -> Star:
-    """The star a load of ``source_dir`` produces, planned lazily."""
-    return prepare_load(read_sources(spark, source_dir)).star()
+    """The star a load of ``source_dir`` produces, loaded by the first job that needs it."""
+    return stored_star(spark, source_dir)
 
 
 def denial_rate_by_payer(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -129,7 +129,7 @@ def quarantine_claims(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def load_claims_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     report = pipeline.load_claims_warehouse(read_sources(spark, source_dir), fresh_warehouse(spark))
-    return report.fact.orderBy("claim_key")
+    return report.fact
 
 
 def reconcile_load(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -173,11 +173,11 @@ def _incremental(spark: SparkSession, source_dir: str) -> incremental.Incrementa
 
 
 def incremental_claims_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _incremental(spark, source_dir).fact().orderBy("claim_key")
+    return _incremental(spark, source_dir).fact()
 
 
 def assign_claim_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _incremental(spark, source_dir).fact().select("claim_id", "source_file", "claim_key").orderBy("claim_key")
+    return _incremental(spark, source_dir).fact().select("claim_id", "source_file", "claim_key")
 
 
 def reconcile_batches(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -284,7 +284,7 @@ def slice_claims(spark: SparkSession, source_dir: str, filters=None) -> DataFram
     """Fact rows (with their keys, so a load runs first) restricted by the report slicers."""
     report = pipeline.load_claims_warehouse(read_sources(spark, source_dir), fresh_warehouse(spark))
     star = report.star()
-    return star.sliced(DEFAULT_SLICERS if filters is None else filters).fact.orderBy("claim_key")
+    return star.sliced(DEFAULT_SLICERS if filters is None else filters).fact
 
 
 def evaluate_measures_any_slice(
@@ -331,7 +331,7 @@ def stream_claims_to_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     feed, refs, work = _stream_setup(spark, source_dir)
     out = os.path.join(work, "fact_claims")
     stream.fact_ingest_stream(feed, refs, out, os.path.join(work, "checkpoint"), os.path.join(work, "_staging"))
-    return spark.read.parquet(out).drop("batch").orderBy("claim_key")
+    return spark.read.parquet(out).drop("batch")
 
 
 def stream_reject_log(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -349,17 +349,17 @@ def stream_daily_intake(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_status_change_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
-    feed, _, work = _stream_setup(spark, source_dir)
+    work = work_dir(spark, "stream")
     out = os.path.join(work, "status_alerts")
-    stream.status_change_stream(feed, out, os.path.join(work, "checkpoint"))
-    return spark.read.parquet(out).orderBy("claim_id", "received_at")
+    stream.status_change_stream(stream.read_feed(spark, source_dir, FEED_PATTERN), out, os.path.join(work, "checkpoint"))
+    return spark.read.parquet(out).drop("batch")
 
 
 def stream_hourly_arrivals_watermarked(spark: SparkSession, source_dir: str) -> DataFrame:
-    feed, _, work = _stream_setup(spark, source_dir)
+    work = work_dir(spark, "stream")
     out = os.path.join(work, "hourly_arrivals")
-    stream.hourly_arrivals_stream(feed, out, os.path.join(work, "checkpoint"))
-    return spark.read.parquet(out).orderBy("window_start", "payer")
+    stream.hourly_arrivals_stream(stream.read_feed(spark, source_dir, FEED_PATTERN), out, os.path.join(work, "checkpoint"))
+    return stream.hourly_arrivals(spark, out).orderBy("window_start", "payer")
 
 
 # --- statistics and models -------------------------------------------------------------
@@ -405,3 +405,21 @@ def payment_delay_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def claim_volume_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return models.claim_volume_forecast(source_star(spark, source_dir))
+
+
+# --- recovery ----------------------------------------------------------------------------
+
+from claimlens.operators import recovery  # noqa: E402
+from claimlens.sources.files import read_source  # noqa: E402
+
+
+def denial_appeal_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return recovery.denial_appeal_candidates(read_source(spark, source_dir, "raw_claims"))
+
+
+def payer_contract_variance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return recovery.payer_contract_variance(source_star(spark, source_dir))
+
+
+def open_receivables_aging(spark: SparkSession, source_dir: str) -> DataFrame:
+    return recovery.open_receivables_aging(source_star(spark, source_dir))

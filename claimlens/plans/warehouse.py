@@ -49,6 +49,9 @@ TABLE_SCHEMAS = {
 def schema_of(table: str) -> T.StructType:
     return T._parse_datatype_string(TABLE_SCHEMAS[table])
 
+# What Spark reports for a folder that is absent or empty.
+NOTHING_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
 
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
@@ -65,7 +68,9 @@ class Warehouse:
         try:
             self.spark.read.parquet(self.path(table)).schema
             return True
-        except AnalysisException:
+        except AnalysisException as e:
+            if e.getCondition() not in NOTHING_WRITTEN:
+                raise
             return False
 
     def read(self, table: str) -> DataFrame:
@@ -73,7 +78,9 @@ class Warehouse:
         schema = schema_of(table)
         try:
             return self.spark.read.schema(schema).parquet(self.path(table))
-        except AnalysisException:
+        except AnalysisException as e:
+            if e.getCondition() not in NOTHING_WRITTEN:
+                raise
             return self.spark.createDataFrame([], schema)
 
     def read_runs(self, table: str, last_run: int) -> DataFrame:
