@@ -22,7 +22,6 @@ ORDERED = {
     "payment_aging",
     "top_denial_category_by_payer",
     "denial_rate_by_payer_procedure",
-    "load_claims_warehouse",
 }
 
 
