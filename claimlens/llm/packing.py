@@ -37,11 +37,14 @@ class WordEncoder:
 
     def __init__(self, path: str, most: int = 1_000_000):
         from tokenizers import Tokenizer
+        from tokenizers.normalizers import Sequence
 
         self.tokenizer, self.most, self.known = Tokenizer.from_file(path), most, {}
+        self.plain = Tokenizer.from_file(path)  # for lower-case ASCII letters, which normalizing leaves as they are
+        self.plain.normalizer = Sequence([])
 
-    def encode(self, words: list[bytes]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
+    def encode(self, words: list[bytes], tokenizer=None) -> list[bytes]:
+        found = (tokenizer or self.tokenizer).encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
         return [np.array(f.ids, "<u4").tobytes() for f in found]
 
     def __call__(self, text: str) -> bytes:
@@ -56,8 +59,10 @@ class WordEncoder:
                 new = list(set(pieces))
             marked = [p for p in new if p[-1:] in (b".", b",") and p[-2:-1].isalpha()]
             words = {b".", b",", *(p[:-1] for p in marked), *(set(new).difference(marked))}
-            words = [w for w in words if w not in known]
-            known.update(zip(words, self.encode(words)))
+            letters = [w for w in words if w.isalpha() and w not in known]
+            others = [w for w in words if not w.isalpha() and w not in known]
+            known.update(zip(letters, self.encode(letters, self.plain)))
+            known.update(zip(others, self.encode(others)))
             known.update((p, known[p[:-1]] + known[p[-1:]]) for p in marked)
         return b"".join(map(known.__getitem__, pieces))
 
