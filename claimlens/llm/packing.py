@@ -9,6 +9,8 @@ the counts are rounded down, and what is left over is packed greedily.
 
 from __future__ import annotations
 
+import re
+import struct
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -24,6 +26,7 @@ from claimlens.llm.storage import saved
 ID_BYTES = 4
 STEP = 64  # tokens between the places where a document's tail can be cut
 BINS = 64  # of the histogram of lengths
+PLAIN_WORD = re.compile("[a-zß-öø-ÿ]+").fullmatch  # lower-case letters of ASCII and Latin-1
 
 
 class WordEncoder:
@@ -37,20 +40,20 @@ class WordEncoder:
 
     def __init__(self, path: str, most: int = 1_000_000):
         from tokenizers import Tokenizer
-        from tokenizers.normalizers import Sequence
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer, self.most, self.known = Tokenizer.from_file(path), most, {}
-        self.plain = Tokenizer.from_file(path)  # for lower-case ASCII letters, which normalizing leaves as they are
-        self.plain.normalizer = Sequence([])
+        self.plain = Tokenizer(self.tokenizer.model)  # for words that need neither normalizing nor splitting
+        self.plain.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
 
-    def encode(self, words: list[bytes], tokenizer=None) -> list[bytes]:
-        found = (tokenizer or self.tokenizer).encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        return [np.array(f.ids, "<u4").tobytes() for f in found]
+    def encode(self, texts: list[str], tokenizer=None) -> list[bytes]:
+        found = (tokenizer or self.tokenizer).encode_batch_fast(texts, add_special_tokens=False)
+        return [struct.pack(f"<{len(ids)}I", *ids) for ids in (f.ids for f in found)]
 
     def __call__(self, text: str) -> bytes:
         data = text.encode()
         if b"<|" in data:  # may be a special token, which is told by its case
-            return self.encode([data])[0]
+            return self.encode([text])[0]
         pieces = data.lower().replace(b"\n", b" ").split(b" ")
         known = self.known
         if new := [p for p in set(pieces) if p not in known]:
@@ -59,10 +62,12 @@ class WordEncoder:
                 new = list(set(pieces))
             marked = [p for p in new if p[-1:] in (b".", b",") and p[-2:-1].isalpha()]
             words = {b".", b",", *(p[:-1] for p in marked), *(set(new).difference(marked))}
-            letters = [w for w in words if w.isalpha() and w not in known]
-            others = [w for w in words if not w.isalpha() and w not in known]
-            known.update(zip(letters, self.encode(letters, self.plain)))
-            known.update(zip(others, self.encode(others)))
+            kinds: tuple[dict, dict] = {}, {}
+            for w in words.difference(known):
+                word = w.decode()
+                kinds[PLAIN_WORD(word) is None][w] = word
+            for found, tokenizer in zip(kinds, (self.plain, self.tokenizer)):
+                known.update(zip(found, self.encode(list(found.values()), tokenizer)))
             known.update((p, known[p[:-1]] + known[p[-1:]]) for p in marked)
         return b"".join(map(known.__getitem__, pieces))
 

@@ -88,7 +88,8 @@ def test_least_squares_is_optimal():
 
 def test_word_encoder_equals_tokenizer():
     encode = packing.WordEncoder(TOKENIZER)
-    for text in ["a<|endoftext|>b <|ENDOFTEXT|>", "É.É, x.. 'S it'S. don't, 12.5, ß. ΑΣ. a\u00a0b.\tc\x1cd", "  ", ".", ",a", "Ａ."]:
+    for text in ["a<|endoftext|>b <|ENDOFTEXT|>", "É.É, x.. 'S it'S. don't, 12.5, ß. ΑΣ. a\u00a0b.\tc\x1cd", "  ", ".", ",a", "Ａ.",
+                 "été École señor über straße ÿ × ÷ a÷b œuvre e\u0301te\u0301 ﬁn don'T'll l'été été's."]:
         assert encode(text) == np.array(encode.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
