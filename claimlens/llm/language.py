@@ -8,7 +8,6 @@ compressed with each, and the smallest result names the language.
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -19,7 +18,6 @@ from pyspark.sql import functions as F
 from claimlens.llm.storage import fresh
 
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 CHUNK = 8192  # bytes compressed at once, so that the dictionary counts in all parts of a long text
 
 
@@ -74,7 +72,7 @@ def _judge(dictionaries: dict[str, bytes], margin: float, level: int):
                 known = zstandard.ZstdCompressionDict(data, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
                 known.precompute_compress(level=level)
                 packers[k] = zstandard.ZstdCompressor(dict_data=known, write_content_size=False)
-        if not text or not packers or not LETTER.search(text):
+        if not text or not packers or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0, False
         data = text.lower().encode()
         chunks = [data[i:i + CHUNK] for i in range(0, len(data), CHUNK)]

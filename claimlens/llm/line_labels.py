@@ -125,20 +125,24 @@ def fit_chain(texts: list[tuple[np.ndarray, np.ndarray]], penalty: float = 0.01)
 
 
 def learn_line_model(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text", quality: str = "quality",
-                     samples: int = 2000) -> LineModel:
+                     samples: int = 2000, sample_lines: int = 1000) -> LineModel:
     """Learn from about ``samples`` texts that are labelled good (``quality`` 1) or bad (0), drawn evenly by id.
 
+    Of a text with more lines, ``sample_lines`` in a row from a drawn place count.
     The lines of a good text count as content, those of a bad one as
     boilerplate.  Without labelled texts the model calls every line content.
     """
     rated = labels.where(F.col(quality).isin(0, 1)).select(F.col(id).alias("rated"), F.col(quality).cast("int").alias("good"))
     draw = F.pmod(F.xxhash64("rated"), F.lit(1 << 40)) / float(1 << 40)
     chosen = saved(rated.where(draw < samples / max(1, rated.count())).limit(2 * samples), "rated-sample")
-    rows = docs.join(chosen, F.col(id) == F.col("rated")).select(F.col(text).alias("text"), "good").limit(2 * samples).collect()
+    lines = F.split(F.col(text), "\n", -1)
+    start = F.pmod(F.xxhash64("rated", F.lit(1)), F.greatest(F.lit(1), F.size(lines) - sample_lines + 1)).cast("int") + 1
+    part = F.array_join(F.slice(lines, start, F.lit(sample_lines)), "\n").alias("text")
+    rows = docs.join(chosen, F.col(id) == F.col("rated")).select(part, "good").limit(2 * samples).collect()
     texts = sorted((r["text"], r["good"]) for r in rows if r["text"])
     if not texts:
         return LineModel(np.eye(9)[0], np.zeros((2, 2)))
-    split = [(worded_lines(t)[:20 * RUN], good) for t, good in texts]
+    split = [(worded_lines(t), good) for t, good in texts]
     return fit_chain([(line_features(lines), np.full(len(lines), good)) for lines, good in split if lines])
 
 

@@ -174,7 +174,7 @@ def test_language_of_held_out_texts(spark, empty):
     rows = [(i, prose(i, 60, kinds[k]), k, None, None) for i, k in enumerate(list(kinds) * 40)]
     learned = language.learn_dictionaries(spark.createDataFrame(rows, SCHEMA))
     test = [(i, prose(1000 + i, 60, kinds[k]), k, None, None) for i, k in enumerate(list(kinds) * 20)]
-    test += [(900, None, None, None, None), (901, "", None, None, None), (902, "12 + 3!", None, None, None)]
+    test += [(900, None, None, None, None), (901, "", None, None, None), (902, "12 + 3! ½ ²", None, None, None)]
     found = {r["doc_id"]: r for r in language.identify_language(spark.createDataFrame(test, SCHEMA), learned).collect()}
     assert all(r["lang_pred"] == r["lang"] and r["accepted"] and 0 <= r["score"] <= 1 for i, r in found.items() if i < 900)
     assert all(found[i]["lang_pred"] == "und" and not found[i]["accepted"] for i in (900, 901, 902))
