@@ -24,7 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimlens.operators.cleaning import ALL_RULES, accepted_claims, fact_rows, quarantine_claims
+from claimlens.operators.cleaning import ALL_RULES, accepted_claims, claim_id_key, fact_rows, quarantine_claims
 from claimlens.operators.dimensions import DIMENSIONS, new_dimension_rows
 from claimlens.operators.keys import assign_dense_keys
 from claimlens.plans.star import PreparedLoad, Star, prepare_load
@@ -136,10 +136,11 @@ def load_claims_warehouse(
     ]
     warehouse.overwrite(spark.createDataFrame(stage_rows, "stage string, rows bigint").coalesce(1), "stage_row_counts")
 
-    raw_rows = sources.raw_claims.count()
+    # counted from the feed itself, so that the audit notices a fault in the deduplication
+    raw_ids = sources.raw_claims.groupBy(claim_id_key().alias("id")).agg(F.count("*").alias("rows"))
+    raw_rows, distinct_ids = raw_ids.agg(F.coalesce(F.sum("rows"), F.lit(0)), F.count("*")).first()
     fact_total = warehouse.read("fact_claims").count()
     rejects = reject_log.count()
-    distinct_ids = int(split["deduplicated"])
     audit = [(raw_rows, distinct_ids, fact_total, rejects, distinct_ids - fact_total - rejects)]
     warehouse.overwrite(
         spark.createDataFrame(
