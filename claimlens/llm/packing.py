@@ -14,6 +14,7 @@ import struct
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -72,6 +73,12 @@ class WordEncoder:
         return b"".join(map(known.__getitem__, pieces))
 
 
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder that all tasks of one Python process share, with the words it knows by now."""
+    return WordEncoder(path)
+
+
 def token_lengths(docs: DataFrame, tokenizer: str, id: str, text: str, window: int, end_id: int) -> DataFrame:
     """``id, doc_tokens, full, marks`` per document.
 
@@ -85,7 +92,7 @@ def token_lengths(docs: DataFrame, tokenizer: str, id: str, text: str, window: i
         import os
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        encode = WordEncoder(tokenizer)
+        encode = word_encoder(tokenizer)
         for batch in batches:
             sizes, full, marks = [], [], []
             for text in batch.column(1):
