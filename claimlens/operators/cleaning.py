@@ -121,11 +121,11 @@ class ReferenceKeys:
     def from_sources(cls, sources, bounds: dict | None = None) -> "ReferenceKeys":
         b = bounds or {}
         return cls(
-            provider_ids=sources.providers.select(F.col("provider_id").alias("__ref_provider")).distinct(),
-            payer_ids=sources.payers.select(F.col("payer_id").alias("__ref_payer")).distinct(),
-            cpt_codes=sources.cpt_codes.select(F.col("cpt_code").alias("__ref_cpt")).distinct(),
-            denial_codes=sources.denial_reasons.select(F.col("denial_code").alias("__ref_denial")).distinct(),
-            dates=sources.calendar_days.select(F.col("date_key").alias("__ref_date")).distinct(),
+            provider_ids=sources.table("providers").select(F.col("provider_id").alias("__ref_provider")).distinct(),
+            payer_ids=sources.table("payers").select(F.col("payer_id").alias("__ref_payer")).distinct(),
+            cpt_codes=sources.table("cpt_codes").select(F.col("cpt_code").alias("__ref_cpt")).distinct(),
+            denial_codes=sources.table("denial_reasons").select(F.col("denial_code").alias("__ref_denial")).distinct(),
+            dates=sources.table("calendar_days").select(F.col("date_key").alias("__ref_date")).distinct(),
             bounds={
                 "providers": b.get("providers"),
                 "payers": b.get("payers"),

@@ -9,9 +9,9 @@ the grouping keys (null-safe):
 * paid and pending counts keep their own status and ignore a status slicer
   (the status filter is applied inside the other aggregates instead);
 * the prior-period rate evaluates the same selection one calendar month
-  earlier: every fact row is moved to the following month and the date
-  slicers and grouping then apply to the moved rows, so January under a year
-  slicer reaches back to December and a gap month yields a prior of 0;
+  earlier: fact rows take the date attributes of the days a month after them,
+  so January under a year slicer reaches back to December and a gap month
+  yields a prior of 0;
 * the share of denied dollars divides by the denied dollars with every
   denial-reason slicer and grouping column removed.
 """
@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.functions.rounding import fraction
+from claimlens.operators.joins import small_side
 from claimlens.plans.star import ATTRIBUTE_ROLE, Star, slice_fact
 from claimlens.schemas import MONEY_TOTAL
 
@@ -43,7 +44,6 @@ MEASURES = {
 }
 
 REASON_ATTRIBUTES = ("denial_code", "denial_id", "denial_category", "denial_description")
-MONTH_ATTRIBUTES = ("year", "month", "month_name", "quarter")
 DAY_ATTRIBUTES = ("day", "weekday_name", "is_weekend", "service_date")
 
 
@@ -152,25 +152,40 @@ def evaluate_measures(
     return out.select(*by, *dict.fromkeys(cols))
 
 
+def _on_date(attribute: str) -> bool:
+    return attribute == "service_date" or ATTRIBUTE_ROLE.get(attribute) == "date"
+
+
+def _a_month_later(star: Star, by: list[str], filters: dict) -> DataFrame:
+    """Fact rows with the date attributes in ``by`` of the days, under ``filters``, that lie a month after them.
+
+    Where only whole months are told apart, each month's rows go to the next
+    month.  Otherwise a slice's days are moved back one by one: 31 March and
+    28 March both reach 28 February, whose rows count once in a slice.
+    """
+    days = star.dims["dim_date"].withColumn("service_date", F.col("date_key"))
+    for attr, values in filters.items():
+        days = days.where(F.col(attr).isin(list(values)) if values else F.lit(False))
+    if any(a in DAY_ATTRIBUTES for a in [*by, *filters]):
+        before, of_row = F.add_months("date_key", -1), F.col("__served")
+    else:
+        days = days.where(F.col("date_key") == F.trunc("date_key", "month"))
+        before, of_row = F.add_months("date_key", -1), F.trunc("__served", "month").cast("date")
+    days = small_side(days.select(*by, before.alias("__before")).distinct(), star.dim_rows.get("dim_date"))
+    fact = star.fact.withColumnRenamed("service_date", "__served")
+    return fact.join(days, of_row == days["__before"]).drop("__served", "__before")
+
+
 def prior_period_rates(star: Star, by: list[str], dim_filters: dict, statuses) -> DataFrame:
-    """Denial rate of each slice over the rows of the calendar month before it."""
-    bad = [a for a in list(by) + list(dim_filters) if a in DAY_ATTRIBUTES]
-    if bad:
-        raise ValueError(f"prior-period measures shift whole months and cannot use {bad}")
-    date_dim = star.dim("dim_date").select(*[F.col(c) for c in ("date_key",) + MONTH_ATTRIBUTES])
-    fact = star.fact.withColumn("__shifted", F.add_months(F.trunc("service_date", "month"), 1))
-    moved = fact.join(date_dim, fact["__shifted"] == date_dim["date_key"], "inner").drop("date_key", "__shifted")
-    other_roles = [a for a in list(by) + list(dim_filters) if a not in MONTH_ATTRIBUTES]
-    rows = star.claims_with(other_roles, fact=moved)
-    for attr, values in dim_filters.items():
-        values = list(values) if values is not None else None
-        if values is None:
-            continue
-        rows = rows.where(F.col(attr).isin(values) if values else F.lit(False))
+    """Denial rate of each slice over the rows a calendar month before it."""
+    filters = {a: v for a, v in dim_filters.items() if v is not None}
+    moved = _a_month_later(star, [a for a in by if _on_date(a)], {a: v for a, v in filters.items() if _on_date(a)})
+    others = {a: v for a, v in filters.items() if not _on_date(a)}
+    rows = star.claims_with([a for a in [*by, *others] if not _on_date(a)], fact=moved)
+    for attr, values in others.items():
+        rows = rows.where(F.col(attr).isin(list(values)) if values else F.lit(False))
     ok = _status_ok(statuses)
     g = _grouped(rows, by, [F.count_if(ok).alias("__t"), F.count_if(ok & F.col("is_denied")).alias("__d")])
     return g.select(
         *by, fraction("__d", "__t").alias("prior_denial_rate"), (F.col("__t") > 0).alias("has_prior")
     )
-
-

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -55,12 +55,23 @@ def _encoder(label: str | None, extra_categorical=("weekday_key",)) -> list:
     return stages
 
 
+def fit_logistic(train: DataFrame, reg: float, **options) -> PipelineModel:
+    """A logistic model of column ``label``, fit with as many steps as it takes to converge."""
+    steps = 100
+    while True:
+        lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=steps, **options)
+        model = Pipeline(stages=_encoder(None) + [lr]).fit(train)
+        if model.stages[-1].summary.totalIterations < steps:
+            return model
+        steps *= 4
+
+
 def denial_risk_model(star: Star, reg: float = 0.001) -> DataFrame:
     """Probability of denial for each 2025 claim from a logistic model fit on 2024 claims."""
     rows = submission_features(star).withColumn("label", F.col("is_denied").cast("double"))
     train = rows.where(F.col("__year") == TRAIN_YEAR).persist()
-    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=100)
-    model = Pipeline(stages=_encoder(None) + [lr]).fit(train)
+    model = fit_logistic(train, reg)
+    train.unpersist()
     scored = model.transform(rows.where(F.col("__year") == SCORE_YEAR))
     out = scored.select("claim_id", vector_to_array("probability")[1].alias("denial_probability")).orderBy("claim_id")
     return out
@@ -88,8 +99,7 @@ def _mode_predictions(train: DataFrame, target: DataFrame, keys: list[str]) -> D
 
 def _logistic_predictions(train: DataFrame, target: DataFrame, reg: float) -> DataFrame:
     label_ix = StringIndexer(inputCol="denial_category", outputCol="label", handleInvalid="error").fit(train)
-    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=100, family="multinomial")
-    model = Pipeline(stages=_encoder(None) + [lr]).fit(label_ix.transform(train))
+    model = fit_logistic(label_ix.transform(train), reg, family="multinomial")
     labels = F.array(*[F.lit(v) for v in label_ix.labels])
     return model.transform(target).withColumn(
         "predicted_category", F.element_at(labels, F.col("prediction").cast("int") + 1)
@@ -143,8 +153,8 @@ def _median_by(train: DataFrame, keys: list[str], label: str, name: str) -> Data
     return group_medians(train.select(*keys, label), keys, label, name)
 
 
-def _delay_predictions(train: DataFrame, target: DataFrame, keys: list[str] | None, min_rows: int) -> DataFrame:
-    """Median days per payer, refined by ``keys`` groups with at least ``min_rows`` rows."""
+def _delay_predictions(train: DataFrame, target: DataFrame, keys: list[str] | None, weight: int) -> DataFrame:
+    """Median days per payer, drawn towards the median of the ``keys`` group; the payer's counts as ``weight`` rows."""
     overall = group_medians(train.select(F.lit(1).alias("__k"), "days"), "__k", "days", "__all").select("__all")
     payer = _median_by(train, ["payer_id"], "days", "__payer")
     out = target.crossJoin(F.broadcast(overall)).join(payer, "payer_id", "left")
@@ -152,18 +162,20 @@ def _delay_predictions(train: DataFrame, target: DataFrame, keys: list[str] | No
     if keys:
         fine = _median_by(train, ["payer_id"] + keys, "days", "__fine")
         out = out.join(fine, ["payer_id"] + keys, "left")
-        pred = F.when(F.col("__fine_n") >= min_rows, F.col("__fine")).otherwise(pred)
+        n = F.coalesce("__fine_n", F.lit(0))
+        pred = (n * F.coalesce("__fine", F.lit(0.0)) + weight * pred) / (n + weight)
     return out.withColumn("predicted_days", pred)
 
 
-def payment_delay_model(star: Star, min_rows: int = 30) -> DataFrame:
+def payment_delay_model(star: Star, weight: int = 30, margin: float = 0.01) -> DataFrame:
     """Predicted days from submission to payment for 2025 paid claims.
 
     Candidates are the payer's median and the median of finer segments (payer
-    with procedure category, payer with provider) backed off to the payer's
-    median for small segments; medians minimize absolute error.  The
-    candidate with the lowest error on October to December 2024, fit on the
-    months before, is refit on all of 2024.
+    with procedure category, payer with provider), averaged with the payer's
+    median, which counts as ``weight`` claims; medians minimize absolute error.  Fit
+    on January to September 2024 and scored on October to December, the
+    payer's median stays unless another candidate's error is lower by more
+    than the share ``margin``.  The chosen candidate is refit on all of 2024.
     """
     cats = star.dim("dim_cpt").select("cpt_code", "category")
     rows = (
@@ -178,12 +190,12 @@ def payment_delay_model(star: Star, min_rows: int = 30) -> DataFrame:
     candidates = [None, ["category"], ["provider_id"]]
     best, best_err = None, None
     for keys in candidates:
-        err = _delay_predictions(fit_part, holdout, keys, min_rows).agg(
+        err = _delay_predictions(fit_part, holdout, keys, weight).agg(
             F.avg(F.abs(F.col("predicted_days") - F.col("days")))
         ).first()[0]
-        if err is not None and (best_err is None or err < best_err - 1e-12):
+        if err is not None and (best_err is None or err < best_err * (1 - margin)):
             best, best_err = keys, err
-    scored = _delay_predictions(train_all, rows.where(F.col("__year") == SCORE_YEAR), best, min_rows)
+    scored = _delay_predictions(train_all, rows.where(F.col("__year") == SCORE_YEAR), best, weight)
     return scored.select("claim_id", "predicted_days").orderBy("claim_id")
 
 

@@ -4,13 +4,12 @@ All of them keep the work in Spark:
 
 * approximate distinct counts and percentiles use Spark's mergeable sketches
   (HyperLogLog++ and Greenwald-Khanna), combined map-side;
-* exact medians are found by position in per-group cumulative counts of
-  distinct values, so a hot group is reduced to its distinct values first;
+* exact medians come from counts of each group's distinct values, so a hot
+  group is reduced before the shuffle;
 * the beta-binomial fit runs Newton steps whose sums are computed by Spark
   over the (n, d) pairs, with only the two parameters on the driver;
-* provider networks count shared patients with per-partition co-occurrence
-  sums (no pair rows per patient) and find components by label propagation
-  with lineage cut at each round.
+* provider networks count the pairs in each patient's set of providers and
+  find components by label propagation with lineage cut at each round.
 """
 
 from __future__ import annotations
@@ -19,10 +18,11 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.functions.shipping import ship_by_value
+from claimlens.operators.joins import small_side
 from claimlens.plans.star import Star
 from claimlens.session import shared_root
 
@@ -74,36 +74,24 @@ def approx_top_patients(star: Star, k: int = 100) -> DataFrame:
 
 
 def group_medians(values: DataFrame, group, value: str, out: str) -> DataFrame:
-    """Exact median of ``value`` per ``group`` (mean of the two middle values when even).
+    """Exact median of ``value`` per ``group`` (mean of the two middle values when even), and the count ``<out>_n``.
 
-    ``group`` is a column name or a list of them.  Values are first counted
-    per (group, value), so each group's window sorts its distinct values
-    only; positions come from running counts.
+    ``group`` is a column name or a list of them; nulls don't count.  Tasks
+    send each group's distinct values with their counts, not its rows, so a
+    group with a third of all claims costs no more than its price list.
     """
     keys = [group] if isinstance(group, str) else list(group)
-    counted = values.groupBy(*keys, value).agg(F.count("*").alias("__c"))
-    w = Window.partitionBy(*keys).orderBy(value)
-    ranked = counted.select(
-        *keys,
-        value,
-        F.sum("__c").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("__hi"),
-        F.sum("__c").over(Window.partitionBy(*keys)).alias("__n"),
-    )
-    lo_pos = F.floor((F.col("__n") + 1) / 2)
-    hi_pos = F.floor(F.col("__n") / 2) + 1
-    ranked = ranked.withColumn("__start", F.coalesce(F.lag("__hi").over(w), F.lit(0)) + 1)
-    first = F.when((F.col("__start") <= lo_pos) & (lo_pos <= F.col("__hi")), F.col(value).cast("double"))
-    second = F.when((F.col("__start") <= hi_pos) & (hi_pos <= F.col("__hi")), F.col(value).cast("double"))
-    return ranked.groupBy(*keys).agg(((F.max(first) + F.max(second)) / 2).alias(out), F.max("__n").alias(f"{out}_n"))
+    return values.groupBy(*keys).agg(F.median(value).alias(out), F.count(value).alias(f"{out}_n"))
 
 
 def billed_amount_outliers(star: Star, threshold: float = 5.0) -> DataFrame:
     """Claims whose billed amount has robust z-score beyond ``threshold`` for their procedure."""
+    shared_root(star.fact.sparkSession)
     fact = star.fact.select("claim_id", "cpt_code", "billed_amount")
-    medians = group_medians(fact, "cpt_code", "billed_amount", "median_billed").drop("median_billed_n")
-    with_med = fact.join(medians, "cpt_code")
+    medians = group_medians(fact, "cpt_code", "billed_amount", "median_billed").drop("median_billed_n").checkpoint()
+    with_med = fact.join(small_side(medians), "cpt_code")
     deviations = with_med.select("cpt_code", F.abs(F.col("billed_amount").cast("double") - F.col("median_billed")).alias("__dev"))
-    mads = group_medians(deviations, "cpt_code", "__dev", "mad").drop("mad_n")
+    mads = small_side(group_medians(deviations, "cpt_code", "__dev", "mad").drop("mad_n").checkpoint())
     scored = with_med.join(mads, "cpt_code").where(F.col("mad") > 0)
     z = (F.col("billed_amount").cast("double") - F.col("median_billed")) / (F.lit(1.4826) * F.col("mad"))
     return (
@@ -212,6 +200,8 @@ def fit_beta_binomial(pairs: DataFrame, max_iter: int = 100, tol: float = 1e-10)
                 best = c
                 break
         if best is None:
+            if g @ step > 1e-9 * max(1.0, abs(base)):  # the gain that a step still promises
+                raise ArithmeticError("the beta-binomial fit stopped short of its maximum")
             break
         moved = max(abs(best[0] - a) / a, abs(best[1] - b) / b)
         a, b = best
@@ -253,31 +243,13 @@ def provider_denial_rate_shrinkage(star: Star) -> DataFrame:
 def shared_patient_links(star: Star, min_shared: int = 3) -> DataFrame:
     """Provider pairs (a < b) sharing at least ``min_shared`` distinct patients.
 
-    Distinct (patient, provider) rows are partitioned by patient; each task
-    adds up, per provider pair, how many of its patients both saw, and emits
-    one row per pair it touched.  Pair counts are then summed across tasks.
+    Each patient's providers are gathered once, as a set no longer than the
+    list of providers; the pairs in it are counted before they are shuffled.
     """
-    visits = star.fact.select("patient_id", "provider_id").distinct().repartition("patient_id")
-
-    def cooccurrence(batches):
-        counts: dict[tuple[int, int], int] = {}
-        frames = [pdf for pdf in batches]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        for _, group in pdf.groupby("patient_id", sort=False):
-            ids = np.sort(group["provider_id"].to_numpy())
-            if len(ids) < 2:
-                continue
-            i, j = np.triu_indices(len(ids), k=1)
-            for a, b in zip(ids[i].tolist(), ids[j].tolist()):
-                counts[(a, b)] = counts.get((a, b), 0) + 1
-        if counts:
-            keys = np.array(list(counts.keys()))
-            yield pd.DataFrame({"a": keys[:, 0], "b": keys[:, 1], "shared": list(counts.values())})
-
-    pairs = visits.mapInPandas(cooccurrence, "a int, b int, shared long")
-    return pairs.groupBy("a", "b").agg(F.sum("shared").alias("shared")).where(F.col("shared") >= min_shared)
+    seen = star.fact.groupBy("patient_id").agg(F.sort_array(F.collect_set("provider_id")).alias("ids"))
+    firsts = seen.where(F.size("ids") > 1).select("ids", F.posexplode("ids").alias("at", "a"))
+    pairs = firsts.select("a", F.explode(F.slice("ids", F.col("at") + 2, F.size("ids"))).alias("b"))
+    return pairs.groupBy("a", "b").agg(F.count("*").alias("shared")).where(F.col("shared") >= min_shared)
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:

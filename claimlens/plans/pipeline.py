@@ -13,7 +13,7 @@ Stages, in order (each fails when its input is missing):
    continuing after the largest key present.
 7. Write the reconciliation audit and the per-stage row counts.
 
-Rerunning on the same input adds no dimension or fact rows.
+Rerunning on the same input adds no dimension or fact rows and leaves the counts as they are.
 """
 
 from __future__ import annotations
@@ -121,7 +121,10 @@ def load_claims_warehouse(
 
     reject_log = write_reject_log(tagged, warehouse, when)
     load_dimensions(prepared, warehouse)
-    loaded = append_new_facts(fact_rows(accepted_claims(tagged)), warehouse)
+    append_new_facts(fact_rows(accepted_claims(tagged)), warehouse)
+    # of this feed, whenever it was loaded, so that a rerun and a later feed give true counts
+    accepted = accepted_claims(tagged).select("claim_id")
+    loaded = warehouse.read("fact_claims").join(accepted, "claim_id", "left_semi").count()
 
     split = tagged.agg(
         F.count("*").alias("deduplicated"),
@@ -139,9 +142,8 @@ def load_claims_warehouse(
     # counted from the feed itself, so that the audit notices a fault in the deduplication
     raw_ids = sources.raw_claims.groupBy(claim_id_key().alias("id")).agg(F.count("*").alias("rows"))
     raw_rows, distinct_ids = raw_ids.agg(F.coalesce(F.sum("rows"), F.lit(0)), F.count("*")).first()
-    fact_total = warehouse.read("fact_claims").count()
     rejects = reject_log.count()
-    audit = [(raw_rows, distinct_ids, fact_total, rejects, distinct_ids - fact_total - rejects)]
+    audit = [(raw_rows, distinct_ids, loaded, rejects, distinct_ids - loaded - rejects)]
     warehouse.overwrite(
         spark.createDataFrame(
             audit,

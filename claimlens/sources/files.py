@@ -10,12 +10,12 @@ same schemas, and ``multiLine`` stays off so large files split across tasks.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.schemas import SOURCE_SCHEMAS, SOURCE_TABLES
+from claimlens.schemas import SOURCE_SCHEMAS
 
 
 def _path(root: str, name: str, fmt: str) -> str:
@@ -38,26 +38,26 @@ def read_source(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-@dataclass(frozen=True)
 class Sources:
-    """The six staged source tables of one load."""
+    """The six staged source tables of one load, each opened when it is first used."""
 
-    raw_claims: DataFrame
-    payers: DataFrame
-    providers: DataFrame
-    cpt_codes: DataFrame
-    denial_reasons: DataFrame
-    calendar_days: DataFrame
+    def __init__(self, open_table: Callable[[str], DataFrame]):
+        self._open, self._tables = open_table, {}
 
     def table(self, name: str) -> DataFrame:
-        return getattr(self, name)
+        if name not in self._tables:
+            self._tables[name] = self._open(name)
+        return self._tables[name]
 
-    def replace(self, **frames: DataFrame) -> "Sources":
-        current = {n: self.table(n) for n in SOURCE_TABLES}
-        current.update(frames)
-        return Sources(**current)
+    @property
+    def raw_claims(self) -> DataFrame:
+        return self.table("raw_claims")
+
+    def replace(self, **frames: DataFrame) -> Sources:
+        """The same tables but for those given."""
+        return Sources(lambda name: frames[name] if name in frames else self.table(name))
 
 
 def read_sources(spark: SparkSession, root: str, fmt: str = "parquet") -> Sources:
-    """Read all six source tables from one folder."""
-    return Sources(**{n: read_source(spark, root, n, fmt) for n in SOURCE_TABLES})
+    """The source tables of one folder."""
+    return Sources(lambda name: read_source(spark, root, name, fmt))
