@@ -70,6 +70,11 @@ def ball_keys(print_: Column, distance: int) -> Column:
     return F.array_compact(F.array(*keys))
 
 
+def differing_bits(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """In how many bits signed 64-bit values differ, the sign bit included."""
+    return np.bitwise_count((a ^ b).view(np.uint64))  # of a negative number it would count the absolute value's bits
+
+
 def spanning_links(prints: np.ndarray, distance: int) -> Iterator[tuple[int, int]]:
     """Links that connect all fingerprints of a bucket that chains of near ones connect.
 
@@ -80,7 +85,7 @@ def spanning_links(prints: np.ndarray, distance: int) -> Iterator[tuple[int, int
         reached, prints = [prints[0]], prints[1:]
         while reached and len(prints):
             one = reached.pop()
-            near = np.bitwise_count(prints ^ one) <= distance
+            near = differing_bits(prints, one) <= distance
             if near.any():
                 found = prints[near]
                 prints = prints[~near]
@@ -97,7 +102,7 @@ def near_links(prints: DataFrame, distance: int) -> DataFrame:
         def links(ends: np.ndarray) -> pa.RecordBatch:
             size = np.diff(ends, prepend=0)
             two = ends[size == 2]
-            near = two[np.bitwise_count(values[two - 2] ^ values[two - 1]) <= distance]
+            near = two[differing_bits(values[two - 2], values[two - 1]) <= distance]
             found = [np.stack([values[near - 2], values[near - 1]], 1)]
             for end, n in zip(ends[size > 2], size[size > 2]):
                 if more := list(spanning_links(values[end - n:end], distance)):

@@ -121,7 +121,7 @@ def test_near_links_connect_what_is_near(spark, distance):
     prints = {rng.getrandbits(64) - (1 << 63) for _ in range(50)}
     for p in list(prints):
         for _ in range(6):
-            p ^= sum(1 << b for b in rng.sample(range(63), rng.randint(0, 6)))
+            p ^= sum(1 << b if b < 63 else -1 << b for b in rng.sample(range(64), rng.randint(0, 6)))
             prints.add(p)
     df = spark.createDataFrame([(p,) for p in prints], "print long")
     found = {r["node"]: r["component"] for r in components.connected_components(simhash.near_links(df, distance)).collect()}
