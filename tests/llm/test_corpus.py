@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from claimlens.llm import (components, decontamination, language, licences, line_frequency, line_labels, ngram_model, packing,
-                           simhash, url_reputation, warc)
+                           queries, simhash, url_reputation, warc)
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 SCHEMA = "doc_id long, text string, lang string, source string, print string"
@@ -266,6 +266,16 @@ def test_language_model(spark, docs, empty, order):
     assert ngram_model.score_texts(empty, ngram_model.learn_model(empty)).count() == 0
 
 
+def test_document_scores_heed_two_words_before(spark, scratch):
+    held_out = [i for i in range(1000) if zlib.crc32(str(i).encode()) % 10 == 0]
+    learned = [i for i in range(400) if i not in held_out][:300]
+    rows = [(i, ("red ox runs", "old ox sleeps")[k % 2]) for k, i in enumerate(learned)]
+    rows += [(held_out[0], "red ox runs"), (held_out[1], "red ox sleeps")]  # their word pairs are equally common
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    score = {r["doc_id"]: r["score"] for r in queries.document_scores(spark, scratch).collect()}
+    assert score[held_out[0]] > score[held_out[1]] + 0.5
+
+
 def test_elias_fano():
     rng = np.random.default_rng(2)
     for top in (0, 3, 1000, 10**9):
