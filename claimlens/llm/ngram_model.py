@@ -30,6 +30,7 @@ from claimlens.session import work_dir
 END = b"\n"  # the end of a text, as a token; no word holds a line break
 ADDED = 0.1  # to each word's count
 TOKENS = 1_000_000  # looked up or counted at once
+SHARD_BYTES = 32_000_000  # of text, for each shard; a task merges the n-grams of its shard in memory
 STEPS = 2000  # quantisation steps for a power of ten
 SELECT = np.array([[([b for b in range(8) if x >> b & 1] + [0] * 8)[r] for r in range(8)] for x in range(256)], np.int64)
 BLOCKS = "shard int, data binary"
@@ -358,13 +359,19 @@ def write_level(blocks: DataFrame, write: Callable) -> list[File]:
     return [File(*r) for r in saved(blocks.groupBy("shard").applyInArrow(merge, FILES), "ngram-files").orderBy("shard").collect()]
 
 
+def shards_for(docs: DataFrame, text: str = "text") -> int:
+    """How many shards a model of these texts needs for each to fit into a task's memory; 64 at least."""
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    return max(64, -(-size // SHARD_BYTES))
+
+
 def learn_model(docs: DataFrame, text: str = "text", order: int = 2, shards: int = 64) -> list[list[File]]:
     """Count the n-grams of all texts up to ``order`` words and write the trie to the shared folder.
 
     Returns each level's files.  A null text counts as empty, which is an end
     token alone.  Words are told apart by 64-bit hashes; there may be 2^32 of
     them.  ``shards`` sets how many tasks build a level and how large their
-    part is; it should grow with the corpus.
+    part is; it should grow with the corpus, as ``shards_for`` does.
     """
     folder, texts = work_dir(docs.sparkSession, "ngram-model"), docs.select(F.col(text).alias("text"))
     levels = [write_level(texts.mapInArrow(count_words(shards), BLOCKS), write_words(f"{folder}/1"))]

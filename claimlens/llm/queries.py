@@ -89,5 +89,6 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's probability under a model of nine tenths of the documents."""
     docs = table(spark, folder, "documents")
     held_out = fold("doc_id", 10) == 0
-    scores = ngram_model.score_texts(docs, ngram_model.learn_model(docs.where(~held_out), order=3))
+    shards = ngram_model.shards_for(docs)
+    scores = ngram_model.score_texts(docs, ngram_model.learn_model(docs.where(~held_out), order=3, shards=shards), shards=shards)
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -266,7 +266,15 @@ def test_language_model(spark, docs, empty, order):
     assert ngram_model.score_texts(empty, ngram_model.learn_model(empty)).count() == 0
 
 
-def test_document_scores_heed_two_words_before(spark, scratch):
+def test_shards_grow_with_the_texts(docs, empty, monkeypatch):
+    size = sum(len((t or "").encode()) for t in texts_of(docs).values())
+    monkeypatch.setattr(ngram_model, "SHARD_BYTES", size // 100)
+    assert 100 <= ngram_model.shards_for(docs) <= 101 and ngram_model.shards_for(empty) == 64
+
+
+@pytest.mark.parametrize("shard_bytes", [32_000_000, 40])
+def test_document_scores_heed_two_words_before(spark, scratch, monkeypatch, shard_bytes):
+    monkeypatch.setattr(ngram_model, "SHARD_BYTES", shard_bytes)
     held_out = [i for i in range(1000) if zlib.crc32(str(i).encode()) % 10 == 0]
     learned = [i for i in range(400) if i not in held_out][:300]
     rows = [(i, ("red ox runs", "old ox sleeps")[k % 2]) for k, i in enumerate(learned)]
