@@ -4,8 +4,9 @@ An item is a few sentences, a document may be a book, so their Jaccard
 similarity says nothing.  Items are therefore partitioned by size, and for
 each size documents are read in overlapping windows about as long as the
 items.  Windows and items that agree in any of a number of MinHash values are
-candidates; the share of the item's word shingles that the document really
-holds decides.
+candidates, and so are documents with any shingle of an item too short for
+that; the share of the item's word shingles that the document really holds
+decides.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from claimlens.llm.storage import fresh, saved
 
 BLOCK = 16  # shingles; windows are made of such blocks
+SHORT = 8  # shingles; an item of no more is rarely the minimum of a window and is looked up by each of its shingles
 SPACES = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 
@@ -50,15 +52,20 @@ def shingle_hashes(text: str | None, size: int, words: WordHashes) -> np.ndarray
 
 
 class ItemIndex:
-    """MinHash values of a set of items, partitioned by item size."""
+    """MinHash values of a set of items, partitioned by item size, and all shingles of the short ones."""
 
     def __init__(self, ids: list, shingles: list[np.ndarray], functions: int):
         self.ids, self.shingles = ids, shingles
         self.factors = np.random.default_rng(1).integers(1, 1 << 63, functions, np.uint64) * np.uint64(2) + np.uint64(1)
         self.partitions = []  # (blocks in half a window, sorted values, item of each value)
         half = np.array([1 << max(0, (len(s) - 1) // BLOCK).bit_length() for s in shingles])
-        for blocks in np.unique(half):
-            members = np.flatnonzero(half == blocks)
+        sizes = np.array([len(s) for s in shingles], np.int64)
+        short = np.flatnonzero(sizes <= SHORT)
+        values = np.concatenate([np.empty(0, np.uint64), *(shingles[i] for i in short)])
+        order = np.argsort(values, kind="stable")
+        self.short = values[order], np.repeat(short, sizes[short])[order]
+        for blocks in np.unique(half[sizes > SHORT]):
+            members = np.flatnonzero((half == blocks) & (sizes > SHORT))
             values = np.concatenate([self.signed(self.minima(shingles[i]).min(1, keepdims=True))[:, 0] for i in members])
             order = np.argsort(values, kind="stable")
             self.partitions.append((int(blocks), values[order], np.repeat(members, functions)[order]))
@@ -76,13 +83,18 @@ class ItemIndex:
         if not len(shingles):
             return
         blocks, candidates = self.minima(shingles), set()
-        for size, values, items in self.partitions:
-            halves = np.minimum.reduceat(blocks, np.arange(0, blocks.shape[1], size), axis=1)
-            windows = np.minimum(halves[:, :-1], halves[:, 1:]) if halves.shape[1] > 1 else halves
-            found = np.unique(self.signed(windows))
+
+        def look_up(found: np.ndarray, values: np.ndarray, items: np.ndarray) -> None:
             start, end = np.searchsorted(values, found), np.searchsorted(values, found, "right")
             for s, e in zip(start[start < end], end[start < end]):
                 candidates.update(items[s:e].tolist())
+
+        if len(self.short[0]):
+            look_up(np.unique(shingles), *self.short)
+        for size, values, items in self.partitions:
+            halves = np.minimum.reduceat(blocks, np.arange(0, blocks.shape[1], size), axis=1)
+            windows = np.minimum(halves[:, :-1], halves[:, 1:]) if halves.shape[1] > 1 else halves
+            look_up(np.unique(self.signed(windows)), values, items)
         if candidates:
             whole = np.sort(shingles)
             for item in sorted(candidates):

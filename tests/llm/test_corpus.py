@@ -201,6 +201,15 @@ def test_items_inside_documents(spark, docs, empty):
     assert decontamination.drop_contaminated(empty, no_items).count() == 0
 
 
+def test_short_items_are_never_missed():
+    words = decontamination.WordHashes()
+    items = [prose(2000 + i, 5 + i % 12) for i in range(240)]
+    index = decontamination.ItemIndex(items, [np.unique(decontamination.shingle_hashes(t, 5, words)) for t in items], 32)
+    for i, item in enumerate(items):
+        text = f"{prose(3000 + i, 200)} {item} {prose(4000 + i, 200)}"
+        assert i in dict(index.search(decontamination.shingle_hashes(text, 5, words), 0.8))
+
+
 def test_quality_counts_and_verdicts(spark, docs, empty):
     good = [(i, prose(i, 90), None, None, None) for i in range(60)]
     bad = [(100 + i, prose(i, 90).replace(" ", " | ").replace("a", "#"), None, None, None) for i in range(60)]
