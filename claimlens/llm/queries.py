@@ -7,13 +7,17 @@ text) and ``labels`` (doc_id, quality) as Parquet.
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
+from itertools import batched, groupby
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.llm import (decontamination, language, licences, line_frequency, line_labels, ngram_model, packing, simhash,
-                           url_reputation, warc)
+from claimlens.llm import (conversation_tree, decontamination, language, licences, line_frequency, line_labels, ngram_model, packing,
+                           repeated_passages, simhash, url_reputation, warc)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -92,3 +96,42 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     shards = ngram_model.shards_for(docs)
     scores = ngram_model.score_texts(docs, ngram_model.learn_model(docs.where(~held_out), order=3, shards=shards), shards=shards)
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def unrepeated_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 50 words or more that earlier ones have; told by a digest."""
+    kept = repeated_passages.drop_repeats(table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def with_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Nodes of a prefix tree, sorted with their pieces: a row for each, with a digest of its ``ends`` over all pieces."""
+    schema = pa.schema([])
+
+    def rows() -> Iterator[dict]:
+        nonlocal schema
+        for batch in batches:
+            schema = pa.schema([f for f in batch.schema if f.name not in ("piece", "ends")] + [("ends_sha256", pa.string())])
+            yield from batch.to_pylist()
+
+    def nodes() -> Iterator[dict]:
+        for _, pieces in groupby(rows(), lambda row: (row["conv_id"], row["depth"])):
+            digest, comma = hashlib.sha256(), ""
+            for node in pieces:
+                if node["ends"]:
+                    digest.update((comma + ",".join(map(str, node["ends"]))).encode())
+                    comma = ","
+            yield node | {"ends_sha256": digest.hexdigest()}
+
+    for some in batched(nodes(), 10_000):
+        yield pa.RecordBatch.from_pylist(list(some), schema)
+
+
+def shared_beginnings(conversations: DataFrame) -> DataFrame:
+    """The prefix tree of ``conversations`` (conv_id, turns), a row per node, the conversations that end there told by a digest."""
+    tree = conversation_tree.prefix_tree(conversations).select(
+        F.col("id").alias("conv_id"), "depth", F.col("parent_id").alias("parent_conv_id"), "n_convs", "n_children", "n_leaves",
+        F.col("saved_bytes").alias("saved_tokens"), "piece", "ends")
+    columns = [f"{f.name} {f.dataType.simpleString()}" for f in tree.schema if f.name not in ("piece", "ends")]
+    return tree.repartition("conv_id", "depth").sortWithinPartitions("conv_id", "depth", "piece").mapInArrow(
+        with_digests, ", ".join([*columns, "ends_sha256 string"]))
