@@ -71,7 +71,7 @@ class Stretches:
 
         Equal windows have equal anchors, whatever surrounds them.
         """
-        length = max(1, window // 3)
+        length = max(1, 2 * window // 3)
         runs = self.codes(length)
         rank = (runs ^ (runs >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
         rank = (rank & ~POSITION) | np.arange(len(runs), dtype=np.uint64)
@@ -107,7 +107,10 @@ def scan(window: int):
 
 
 def suffixes(window: int):
-    """From id, version, text and shared anchors: the suffixes whose window has such an anchor."""
+    """From id, version, text and shared anchors: the suffixes whose window has such an anchor.
+
+    Of the anchors half the bits are given, enough to tell a text's own apart.
+    """
     length = -(-window // len(BLOCKS))
     offsets = [min(i * length, window - length) for i in range(len(BLOCKS))]
 
@@ -116,7 +119,7 @@ def suffixes(window: int):
             for row in range(batch.num_rows):  # one text at a time: a text has many suffixes
                 stretches = Stretches(split(batch.column(2)[row].as_py()))
                 shared = batch.column(3)[row].values.to_numpy()
-                starts = np.flatnonzero(np.isin(stretches.anchors(window), shared))
+                starts = np.flatnonzero(np.isin((stretches.anchors(window) >> 32).astype(np.int32), shared))
                 blocks = stretches.codes(length).view(np.int64)
                 owner = batch.select([0, 1]).take(pa.array(np.full(len(starts), row)))
                 yield pa.RecordBatch.from_arrays(
@@ -181,9 +184,9 @@ def find_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", window
     copies = told.where("id > first").select("id", "version", F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("n_words").alias("length"))).alias("spans"))
     anchors = told.where("first is null or id = first").select("id", "version", F.explode("anchors").alias("anchor"))
     shared = saved(anchors.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("anchor"), "shared-anchors")
-    sharing = saved(anchors.join(shared, "anchor").groupBy("id", "version").agg(F.collect_set("anchor").alias("shared")), "sharing-texts")
-    leaves = saved(texts.join(sharing, ["id", "version"]).select("id", "version", "text", "shared").mapInArrow(
-        suffixes(window), f"{key}, start long, {', '.join(f'{b} long' for b in BLOCKS)}"), "suffixes")
+    sharing = saved(anchors.join(shared, "anchor").groupBy("id", "version").agg(F.collect_set(F.shiftright("anchor", 32).cast("int")).alias("shared")), "sharing-texts")
+    leaves = texts.join(sharing, ["id", "version"]).select("id", "version", "text", "shared").mapInArrow(
+        suffixes(window), f"{key}, start long, {', '.join(f'{b} long' for b in BLOCKS)}")
     found = saved(leaves.repartitionByRange(*BLOCKS, "id").sortWithinPartitions(*BLOCKS, "id").mapInArrow(
         repeats, f"{key}, start long, first {docs.schema[id].dataType.simpleString()}, node long"), "repeated-suffixes")
     cut = found.where("node is not null").groupBy("node").agg(F.min("first").alias("earliest"))  # two nodes a task at most
