@@ -6,7 +6,8 @@ to right, and leaves with all blocks in common hang below one node of that
 depth: a passage that repeats.  Range partitioning cuts the tree at prefixes
 as long as it takes to make the groups fit into memory, so each task holds one
 subtree.  Only suffixes that can repeat enter the tree: their documents share
-an anchor, a short run of words that every window picks by its content alone.
+an anchor, a run of words that every window picks by its content alone.  What
+is found in the texts grows with them, so it joins them by key, not by broadcast.
 """
 
 from __future__ import annotations
@@ -185,7 +186,7 @@ def find_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", window
     anchors = told.where("first is null or id = first").select("id", "version", F.explode("anchors").alias("anchor"))
     shared = saved(anchors.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("anchor"), "shared-anchors")
     sharing = saved(anchors.join(shared, "anchor").groupBy("id", "version").agg(F.collect_set(F.shiftright("anchor", 32).cast("int")).alias("shared")), "sharing-texts")
-    leaves = texts.join(sharing, ["id", "version"]).select("id", "version", "text", "shared").mapInArrow(
+    leaves = texts.join(sharing.hint("merge"), ["id", "version"]).select("id", "version", "text", "shared").mapInArrow(
         suffixes(window), f"{key}, start long, {', '.join(f'{b} long' for b in BLOCKS)}")
     found = saved(leaves.repartitionByRange(*BLOCKS, "id").sortWithinPartitions(*BLOCKS, "id").mapInArrow(
         repeats, f"{key}, start long, first {docs.schema[id].dataType.simpleString()}, node long"), "repeated-suffixes")
@@ -225,4 +226,4 @@ def drop_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", window
     spans = saved(find_repeats(docs, id, text, window).groupBy("id", "version").agg(F.first("spans").alias("spans")), "repeated-passages")
     texts = docs.select(F.col(id).alias("id"), F.xxhash64(text).alias("version"), F.col(text).alias("text"))
     cut = F.arrow_udf(without_spans, "kept string, n_words long, n_removed long", F.ArrowUDFType.SCALAR_ITER)
-    return texts.join(spans, ["id", "version"], "left").select(F.col("id").alias(id), cut("text", "spans").alias("r")).select(id, "r.*")
+    return texts.join(spans.hint("merge"), ["id", "version"], "left").select(F.col("id").alias(id), cut("text", "spans").alias("r")).select(id, "r.*")
