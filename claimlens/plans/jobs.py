@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimlens.operators import analyses
 from claimlens.plans.star import Star, prepare_load
 from claimlens.plans.stored import stored_star
+from claimlens.schemas import FACT_COLUMNS
 from claimlens.sources.files import read_sources
 
 
@@ -104,7 +105,7 @@ def patient_care_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- load stages and warehouse loads -------------------------------------------------
 
 from claimlens.operators import cleaning  # noqa: E402
-from claimlens.plans import incremental, pipeline  # noqa: E402
+from claimlens.plans import incremental, pipeline, refresh  # noqa: E402
 from claimlens.plans.warehouse import Warehouse  # noqa: E402
 from claimlens.session import work_dir  # noqa: E402
 
@@ -140,6 +141,10 @@ def stage_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return pipeline.load_claims_warehouse(read_sources(spark, source_dir), fresh_warehouse(spark)).stage_counts
 
 
+def refresh_claims_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    return refresh.refresh_claims_reports(read_sources(spark, source_dir), fresh_warehouse(spark))
+
+
 def staging_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return pipeline.staging_row_counts(read_sources(spark, source_dir))
 
@@ -284,7 +289,7 @@ def slice_claims(spark: SparkSession, source_dir: str, filters=None) -> DataFram
     """Fact rows (with their keys, so a load runs first) restricted by the report slicers."""
     report = pipeline.load_claims_warehouse(read_sources(spark, source_dir), fresh_warehouse(spark))
     star = report.star()
-    return star.sliced(DEFAULT_SLICERS if filters is None else filters).fact
+    return star.sliced(DEFAULT_SLICERS if filters is None else filters).fact.select(*FACT_COLUMNS)
 
 
 def evaluate_measures_any_slice(

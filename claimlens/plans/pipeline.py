@@ -24,18 +24,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimlens.operators.cleaning import ALL_RULES, accepted_claims, claim_id_key, fact_rows, quarantine_claims
+from claimlens.operators.cleaning import ALL_RULES, accepted_claims, fact_rows, quarantine_claims
 from claimlens.operators.dimensions import DIMENSIONS, new_dimension_rows
 from claimlens.operators.keys import assign_dense_keys
 from claimlens.plans.star import PreparedLoad, Star, prepare_load
-from claimlens.plans.warehouse import Warehouse
-from claimlens.schemas import FACT_COLUMNS, SOURCE_TABLES
+from claimlens.plans.warehouse import Warehouse, schema_of
+from claimlens.schemas import DIMENSION_SOURCES, FACT_COLUMNS, SERVICE_MONTH, SOURCE_TABLES
 
 
-def staging_row_counts(sources) -> DataFrame:
-    """Rows read from each of the six sources, repeats included (six rows always)."""
+def staging_row_counts(sources, tables=SOURCE_TABLES) -> DataFrame:
+    """Rows read from each of the sources, repeats included (a row for each, always)."""
     out = None
-    for name in SOURCE_TABLES:
+    for name in tables:
         part = sources.table(name).agg(F.lit(name).alias("tbl"), F.count("*").alias("rows_loaded"))
         out = part if out is None else out.unionByName(part)
     return out
@@ -99,8 +99,8 @@ def star_from_warehouse(warehouse: Warehouse, fact_table: str = "fact_claims") -
         part = df.agg(F.lit(t).alias("t"), F.count("*").alias("n"))
         counts = part if counts is None else counts.unionByName(part)
     rows = {r["t"]: int(r["n"]) for r in counts.collect()}
-    fact = warehouse.read(fact_table).select(*FACT_COLUMNS)
-    return Star(fact, dims, rows)
+    fact = warehouse.read(fact_table)
+    return Star(fact.select(*[c for c in fact.columns if c in (*FACT_COLUMNS, SERVICE_MONTH)]), dims, rows)
 
 
 def load_claims_warehouse(
@@ -111,11 +111,9 @@ def load_claims_warehouse(
 ) -> LoadReport:
     """Run every stage of the batch load into ``warehouse``."""
     spark = warehouse.spark
-    prepared = prepare_load(sources, rules)  # validates dimensions before any write
+    prepared = prepare_load(sources, rules, count="raw_rows")  # validates dimensions before any write
     when = load_time(logged_at)
 
-    warehouse.overwrite(staging_row_counts(sources), "staging_row_counts")
-
     warehouse.overwrite(prepared.tagged, "_staging/claims_validated")
     tagged = spark.read.parquet(warehouse.path("_staging/claims_validated"))
 
@@ -123,37 +121,25 @@ def load_claims_warehouse(
     load_dimensions(prepared, warehouse)
     append_new_facts(fact_rows(accepted_claims(tagged)), warehouse)
     # of this feed, whenever it was loaded, so that a rerun and a later feed give true counts
-    accepted = accepted_claims(tagged).select("claim_id")
-    loaded = warehouse.read("fact_claims").join(accepted, "claim_id", "left_semi").count()
-
-    split = tagged.agg(
-        F.count("*").alias("deduplicated"),
-        F.count_if(F.col("rejection_reason").isNotNull()).alias("quarantined"),
-        F.count_if(F.col("rejection_reason").isNull()).alias("accepted"),
-    ).first()
-    stage_rows = [
-        ("deduplicated", int(split["deduplicated"])),
-        ("quarantined", int(split["quarantined"])),
-        ("accepted", int(split["accepted"])),
-        ("loaded", int(loaded)),
-    ]
-    warehouse.overwrite(spark.createDataFrame(stage_rows, "stage string, rows bigint").coalesce(1), "stage_row_counts")
-
-    # counted from the feed itself, so that the audit notices a fault in the deduplication
-    raw_ids = sources.raw_claims.groupBy(claim_id_key().alias("id")).agg(F.count("*").alias("rows"))
-    raw_rows, distinct_ids = raw_ids.agg(F.coalesce(F.sum("rows"), F.lit(0)), F.count("*")).first()
+    accepted_ids = accepted_claims(tagged).select("claim_id")
+    loaded = warehouse.read("fact_claims").join(accepted_ids, "claim_id", "left_semi").count()
+
+    # the feed's rows were counted while duplicates were removed, so it isn't read again
+    passed = F.col("rejection_reason").isNull()
+    raw_rows, distinct_ids, accepted = tagged.agg(F.coalesce(F.sum("raw_rows"), F.lit(0)), F.count("*"), F.count_if(passed)).first()
     rejects = reject_log.count()
-    audit = [(raw_rows, distinct_ids, loaded, rejects, distinct_ids - loaded - rejects)]
-    warehouse.overwrite(
-        spark.createDataFrame(
-            audit,
-            "raw_rows bigint, distinct_claim_ids bigint, loaded_to_fact bigint, quarantined bigint, unaccounted_for bigint",
-        ).coalesce(1),
-        "load_audit",
-    )
+
+    def write_row(table: str, rows: list[tuple]) -> None:
+        warehouse.overwrite(spark.createDataFrame(rows, schema_of(table)).coalesce(1), table)
+
+    dimension_files = [tuple(r) for r in staging_row_counts(sources, DIMENSION_SOURCES).collect()]
+    write_row("staging_row_counts", [("raw_claims", raw_rows), *dimension_files])
+    write_row("stage_row_counts", [("deduplicated", distinct_ids), ("quarantined", distinct_ids - accepted), ("accepted", accepted),
+                                   ("loaded", loaded)])
+    write_row("load_audit", [(raw_rows, distinct_ids, loaded, rejects, distinct_ids - loaded - rejects)])
     return LoadReport(
         warehouse,
-        warehouse.read("fact_claims"),
+        warehouse.read("fact_claims").select(*FACT_COLUMNS),
         warehouse.read("rejected_claims_log"),
         warehouse.read("load_audit"),
         warehouse.read("stage_row_counts"),

@@ -34,6 +34,7 @@ from claimlens.operators.dimensions import (
     with_sentinel,
 )
 from claimlens.operators.joins import small_side
+from claimlens.schemas import SERVICE_MONTH, service_month
 
 # Dimension joined for each role: (table, fact column, dimension column).
 DIMENSION_JOINS = {
@@ -109,7 +110,8 @@ def slice_fact(star: Star, filters: dict) -> DataFrame:
     An absent slicer does not filter; an empty set keeps nothing.  Dimension
     attributes restrict the fact through semi-joins with the filtered
     dimension, fact attributes through a plain filter, so the result has
-    exactly the fact's columns.
+    exactly the fact's columns.  Of a fact stored by month of service only the
+    months that the calendar slicers leave are read.
     """
     fact = star.fact
     by_role: dict[str, list] = {}
@@ -126,10 +128,11 @@ def slice_fact(star: Star, filters: dict) -> DataFrame:
         cond = conds[0]
         for c in conds[1:]:
             cond = cond & c
-        keys = small_side(
-            star.dims[table].where(cond).select(F.col(dim_col).alias("__slice_key")),
-            star.dim_rows.get(table),
-        )
+        allowed = star.dims[table].where(cond)
+        if role == "date" and SERVICE_MONTH in fact.columns:  # a calendar has few months, and only theirs are read
+            months = [r[0] for r in allowed.select(service_month(dim_col)).distinct().collect()]
+            fact = fact.where(F.col(SERVICE_MONTH).isin(months))
+        keys = small_side(allowed.select(F.col(dim_col).alias("__slice_key")), star.dim_rows.get(table))
         fact = fact.join(keys, fact[fact_col] == keys["__slice_key"], "left_semi")
     return fact
 
@@ -172,18 +175,19 @@ def required_columns_present(sources) -> None:
             raise ValueError(f"source {name} is missing columns {missing}")
 
 
-def prepare_load(sources, rules: int = ALL_RULES, validate: bool = True) -> PreparedLoad:
+def prepare_load(sources, rules: int = ALL_RULES, validate: bool = True, count: str | None = None) -> PreparedLoad:
     """Validate the dimension files (one small job) and plan every claim stage.
 
     With ``validate=False`` (for checks that report problems rather than fail
     on them) nothing runs and dimension sizes are counted when joins need them.
+    A column named ``count`` carries the number of raw rows behind each claim.
     """
     required_columns_present(sources)
     staged = stage_dimensions(sources)
     dim_rows = validate_dimensions(staged) if validate else {}
     bounds = {DIMENSIONS[t].source: n for t, n in dim_rows.items()}
     refs = ReferenceKeys.from_sources(sources, bounds)
-    deduped = dedupe_claims(sources.raw_claims)
-    typed = standardize_claims(deduped)
+    deduped = dedupe_claims(sources.raw_claims, count=count)
+    typed = standardize_claims(deduped, keep=(count,) if count else ())
     tagged = tag_verdicts(typed, refs, rules)
     return PreparedLoad(sources, staged, dim_rows, refs, deduped, typed, tagged, rules)

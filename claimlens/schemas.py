@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # The thirteen business columns of a claims export, in file order.
@@ -115,6 +117,15 @@ TYPED_CLAIMS_SCHEMA = T.StructType(
 
 FACT_COLUMNS = ("claim_key",) + CLAIM_COLUMNS + ("is_denied",)
 
+# Stored facts are partitioned by this column.
+SERVICE_MONTH = "service_month"
+
+
+def service_month(date: str = "service_date") -> Column:
+    """A date's month as a number such as 202503."""
+    return (F.year(date) * 100 + F.month(date)).cast("int")
+
+
 REJECT_LOG_SCHEMA = T.StructType(
     [
         T.StructField("claim_id", T.StringType()),
