@@ -376,3 +376,48 @@ def patient_care_episodes(star: Star, gap_days: int = 30) -> DataFrame:
         .select("patient_id", "episode_no", "start_date", "end_date", "claim_count", "provider_count", "total_billed")
         .orderBy("patient_id", "episode_no")
     )
+
+
+def payer_denial_case_mix(star: Star) -> DataFrame:
+    """Denials per payer beside those to expect from the procedures billed to it.
+
+    Expected are the denials the payer would have if it denied each procedure
+    as often as all payers together do.  ``denial_ratio`` above 1 means a
+    stricter payer than its claims explain; ``adjusted_rate`` is the overall
+    denial rate times that ratio.
+    """
+    both = star.claims("payer").groupBy("payer_name", "cpt_code").agg(F.count("*").alias("n"), F.count_if(_denied()).alias("d"))
+    of_code = Window.partitionBy("cpt_code")
+    expected = F.col("n") * F.sum("d").over(of_code) / F.sum("n").over(of_code)
+    payers = both.withColumn("e", expected).groupBy("payer_name").agg(
+        F.sum("n").alias("total_claims"), F.sum("d").alias("denied_claims"), F.sum("e").alias("expected_denials"))
+    everyone = Window.partitionBy()  # a row per payer
+    overall = F.sum("denied_claims").over(everyone) / F.sum("total_claims").over(everyone)
+    ratio = F.try_divide("denied_claims", "expected_denials")
+    return payers.select("payer_name", "total_claims", "denied_claims", fraction("denied_claims", "total_claims").alias("denial_rate"),
+                         "expected_denials", ratio.alias("denial_ratio"), (ratio * overall).alias("adjusted_rate"))
+
+
+def denial_rate_change_drivers(star: Star, before: int, after: int) -> DataFrame:
+    """Each payer's part in the change of the overall denial rate from one year to another.
+
+    ``rate_effect`` is what comes from the payer denying more or less often,
+    ``mix_effect`` what comes from its larger or smaller share of the claims.
+    Together they sum to the change over all payers.  A payer without claims
+    in one year keeps the other's rate.  If a year has no claims at all, there
+    is nothing to compare and there are no rows.
+    """
+    def of(year: int, condition=True):
+        return F.count_if((F.col("year") == year) & condition)
+
+    counts = star.claims("payer", "date").where(F.col("year").isin(before, after)).groupBy("payer_name").agg(
+        of(before).alias("n0"), of(after).alias("n1"), of(before, _denied()).alias("d0"), of(after, _denied()).alias("d1"))
+    everyone = Window.partitionBy()  # a row per payer
+    totals = counts.select("*", *[F.sum(c).over(everyone).alias(f"{c}_all") for c in ("n0", "n1", "d0", "d1")]).where("n0_all > 0 and n1_all > 0")
+    rates = totals.select(
+        "payer_name", F.expr("n0 / n0_all").alias("s0"), F.expr("n1 / n1_all").alias("s1"), F.expr("coalesce(try_divide(d0, n0), d1 / n1)").alias("r0"),
+        F.expr("coalesce(try_divide(d1, n1), d0 / n0)").alias("r1"), F.expr("(d0_all / n0_all + d1_all / n1_all) / 2").alias("middle"))
+    return rates.select(
+        "payer_name", F.col("s0").alias(f"share_{before}"), F.col("s1").alias(f"share_{after}"), F.col("r0").alias(f"rate_{before}"),
+        F.col("r1").alias(f"rate_{after}"), F.expr("(s0 + s1) / 2 * (r1 - r0)").alias("rate_effect"),
+        F.expr("(s1 - s0) * ((r0 + r1) / 2 - middle)").alias("mix_effect"))

@@ -160,6 +160,21 @@ def stage_dimensions(sources) -> dict[str, DataFrame]:
     return {t: stage_dimension(sources.table(spec.source), spec) for t, spec in DIMENSIONS.items()}
 
 
+def build_calendar_for(rows: DataFrame, dates: tuple[str, ...]) -> DataFrame:
+    """A calendar of all days of the years from the earliest to the latest of the ``dates`` columns.
+
+    Has the columns of ``dim_date``, with English names in any locale.  Null
+    dates don't count; no dates give no rows.
+    """
+    first, last = F.array_min(F.array(*map(F.min, dates))), F.array_max(F.array(*map(F.max, dates)))
+    span = rows.agg(F.year(first).alias("first"), F.year(last).alias("last"))
+    day = F.col("date_key")
+    return span.select(F.explode(F.expr("sequence(make_date(first, 1, 1), make_date(last, 12, 31))")).alias("date_key")).select(
+        "date_key", F.dayofmonth(day).cast("tinyint").alias("day"), F.month(day).cast("tinyint").alias("month"),
+        F.date_format(day, "MMMM").alias("month_name"), F.quarter(day).cast("tinyint").alias("quarter"),
+        F.year(day).cast("smallint").alias("year"), F.date_format(day, "EEEE").alias("weekday_name"), (F.weekday(day) >= 5).alias("is_weekend"))
+
+
 def new_dimension_rows(staged: DataFrame, existing: DataFrame | None, spec: DimensionSpec) -> DataFrame:
     """Staged rows whose match key is not yet in ``existing`` (insert-only load)."""
     if existing is None:

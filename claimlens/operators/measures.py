@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from claimlens.functions.rounding import fraction
 from claimlens.operators.joins import small_side
-from claimlens.plans.star import ATTRIBUTE_ROLE, Star, slice_fact
+from claimlens.plans.star import ATTRIBUTE_ROLE, DIMENSION_JOINS, Star, slice_fact
 from claimlens.schemas import MONEY_TOTAL
 
 # The thirteen measures: name -> output column.
@@ -156,30 +156,30 @@ def _on_date(attribute: str) -> bool:
     return attribute == "service_date" or ATTRIBUTE_ROLE.get(attribute) == "date"
 
 
-def _a_month_later(star: Star, by: list[str], filters: dict) -> DataFrame:
-    """Fact rows with the date attributes in ``by`` of the days, under ``filters``, that lie a month after them.
+def _moved(star: Star, by: list[str], filters: dict, months: int) -> DataFrame:
+    """Fact rows with the date attributes in ``by`` of the days, under ``filters``, from which ``months`` lead to theirs.
 
-    Where only whole months are told apart, each month's rows go to the next
-    month.  Otherwise a slice's days are moved back one by one: 31 March and
-    28 March both reach 28 February, whose rows count once in a slice.
+    Where only whole months are told apart, each month's rows go to another
+    month.  Otherwise a slice's days are moved one by one: a month back, both
+    31 March and 28 March reach 28 February, whose rows count once in a slice.
     """
     days = star.dims["dim_date"].withColumn("service_date", F.col("date_key"))
     for attr, values in filters.items():
         days = days.where(F.col(attr).isin(list(values)) if values else F.lit(False))
     if any(a in DAY_ATTRIBUTES for a in [*by, *filters]):
-        before, of_row = F.add_months("date_key", -1), F.col("__served")
+        before, of_row = F.add_months("date_key", months), F.col("__served")
     else:
         days = days.where(F.col("date_key") == F.trunc("date_key", "month"))
-        before, of_row = F.add_months("date_key", -1), F.trunc("__served", "month").cast("date")
+        before, of_row = F.add_months("date_key", months), F.trunc("__served", "month").cast("date")
     days = small_side(days.select(*by, before.alias("__before")).distinct(), star.dim_rows.get("dim_date"))
     fact = star.fact.withColumnRenamed("service_date", "__served")
     return fact.join(days, of_row == days["__before"]).drop("__served", "__before")
 
 
-def prior_period_rates(star: Star, by: list[str], dim_filters: dict, statuses) -> DataFrame:
-    """Denial rate of each slice over the rows a calendar month before it."""
+def prior_period_rates(star: Star, by: list[str], dim_filters: dict, statuses, months: int = -1) -> DataFrame:
+    """Claims and denial rate of each slice over the rows a calendar month before it, or ``months`` after it."""
     filters = {a: v for a, v in dim_filters.items() if v is not None}
-    moved = _a_month_later(star, [a for a in by if _on_date(a)], {a: v for a, v in filters.items() if _on_date(a)})
+    moved = _moved(star, [a for a in by if _on_date(a)], {a: v for a, v in filters.items() if _on_date(a)}, months)
     others = {a: v for a, v in filters.items() if not _on_date(a)}
     rows = star.claims_with([a for a in [*by, *others] if not _on_date(a)], fact=moved)
     for attr, values in others.items():
@@ -187,5 +187,35 @@ def prior_period_rates(star: Star, by: list[str], dim_filters: dict, statuses) -
     ok = _status_ok(statuses)
     g = _grouped(rows, by, [F.count_if(ok).alias("__t"), F.count_if(ok & F.col("is_denied")).alias("__d")])
     return g.select(
-        *by, fraction("__d", "__t").alias("prior_denial_rate"), (F.col("__t") > 0).alias("has_prior")
+        *by, F.col("__t").alias("prior_claims"), fraction("__d", "__t").alias("prior_denial_rate"), (F.col("__t") > 0).alias("has_prior")
     )
+
+
+def shift_period(star: Star, by, filters: dict | None = None, months: int = -1) -> DataFrame:
+    """Claims and denial rate of each slice, beside those of its days moved by ``months``.
+
+    A slice's days come from the calendar, with claims or without, and each
+    goes to the same day of another month, or to that month's last.  A day
+    reached twice counts once.  Without rows there, both prior figures are 0.
+    """
+    by, (dim_filters, statuses) = list(by), _split_filters(filters)
+    own = evaluate_measures(star, ["total_claims", "denial_rate"], by, filters)
+    prior = prior_period_rates(star, by, dim_filters, statuses, months).drop("has_prior")
+    return _join_back(own, _renamed(prior, by), by).fillna({"prior_claims": 0, "prior_denial_rate": 0.0}).withColumn(
+        "rate_change", F.col("denial_rate") - F.col("prior_denial_rate"))
+
+
+def total_ignoring_dimension(star: Star, measure: str, dimension: str, by, filters: dict | None = None) -> DataFrame:
+    """A measure of each slice, beside ``total_ignoring``: the same without any grouping or slicer on ``dimension``.
+
+    Other slicers and columns of ``by`` still apply.  ``share`` is the slice's
+    part of that total, 0 where the total is.
+    """
+    ignored = {a for a, role in ATTRIBUTE_ROLE.items() if DIMENSION_JOINS[role][0] == dimension}
+    ignored |= {column for table, *columns in DIMENSION_JOINS.values() if table == dimension for column in columns}
+    others = [a for a in by if a not in ignored]
+    column = MEASURES[measure]
+    own = evaluate_measures(star, [measure], by, filters)
+    whole = evaluate_measures(star, [measure], others, {a: v for a, v in (filters or {}).items() if a not in ignored})
+    joined = _join_back(own, _renamed(whole.withColumnRenamed(column, "total_ignoring"), others), others)
+    return joined.withColumn("share", fraction(column, "total_ignoring"))

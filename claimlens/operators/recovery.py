@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimlens.functions.times import epoch_micros
 from claimlens.operators.analyses import aging_bucket
 from claimlens.operators.cleaning import standardize_claims, survivor_struct
 from claimlens.plans.star import Star
@@ -22,7 +23,7 @@ def denial_appeal_candidates(raw: DataFrame) -> DataFrame:
     """
     order = F.struct(*[F.col(c) for c in raw.columns if c not in ("received_at", "source_file")])
     rows = standardize_claims(raw.withColumn("__raw", order), keep=("received_at", "__raw"))
-    survivor, time = survivor_struct(prefix="__raw."), F.unix_micros(F.col("received_at").cast("timestamp"))
+    survivor, time = survivor_struct(prefix="__raw."), epoch_micros("received_at")
     denied = F.struct(time.alias("t"), survivor.alias("s"), "received_at", F.coalesce("denial_code", F.lit(NOT_DENIED_CODE)).alias("code"),
                       "billed_amount")
     paid = F.struct((-time).alias("t"), survivor.alias("s"), "received_at", "paid_amount")

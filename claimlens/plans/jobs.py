@@ -8,9 +8,12 @@ under the session's checkpoint folder and return the table read back.
 
 from __future__ import annotations
 
+from types import MappingProxyType
+
 from pyspark.sql import DataFrame, SparkSession
 
 from claimlens.operators import analyses
+from claimlens.operators.dimensions import build_calendar_for
 from claimlens.plans.star import Star, prepare_load
 from claimlens.plans.stored import stored_star
 from claimlens.schemas import FACT_COLUMNS
@@ -98,6 +101,14 @@ def payer_mix_by_provider(spark: SparkSession, source_dir: str) -> DataFrame:
     return analyses.payer_mix_by_provider(source_star(spark, source_dir))
 
 
+def payer_denial_case_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analyses.payer_denial_case_mix(source_star(spark, source_dir))
+
+
+def denial_rate_change_drivers(spark: SparkSession, source_dir: str, before: int = 2024, after: int = 2025) -> DataFrame:
+    return analyses.denial_rate_change_drivers(source_star(spark, source_dir), before, after)
+
+
 def patient_care_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
     return analyses.patient_care_episodes(source_star(spark, source_dir))
 
@@ -105,7 +116,7 @@ def patient_care_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- load stages and warehouse loads -------------------------------------------------
 
 from claimlens.operators import cleaning  # noqa: E402
-from claimlens.plans import incremental, pipeline, refresh  # noqa: E402
+from claimlens.plans import history, incremental, pipeline, refresh  # noqa: E402
 from claimlens.plans.warehouse import Warehouse  # noqa: E402
 from claimlens.session import work_dir  # noqa: E402
 
@@ -145,6 +156,19 @@ def refresh_claims_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     return refresh.refresh_claims_reports(read_sources(spark, source_dir), fresh_warehouse(spark))
 
 
+def load_claim_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.load_claim_history(read_sources(spark, source_dir), fresh_warehouse(spark))
+
+
+def recoverable_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.recoverable_rejects(prepare_load(read_sources(spark, source_dir)))
+
+
+def build_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every day of the years in which loaded claims were served, submitted or paid."""
+    return build_calendar_for(source_star(spark, source_dir).fact, ("service_date", "submitted_date", "paid_date"))
+
+
 def staging_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return pipeline.staging_row_counts(read_sources(spark, source_dir))
 
@@ -277,6 +301,17 @@ def share_of_denied_dollars(spark: SparkSession, source_dir: str, categories=Non
     ).orderBy("payer_name", "denial_category")
 
 
+def total_ignoring_dimension(
+    spark: SparkSession, source_dir: str, dimension: str = "dim_provider", by=("payer_type", "department"),
+    filters=MappingProxyType({"year": [2025], "department": ["Surgery", "Imaging"]}), measure: str = "total_denied_billed"
+) -> DataFrame:
+    return measures.total_ignoring_dimension(source_star(spark, source_dir), measure, dimension, by, filters)
+
+
+def shift_period(spark: SparkSession, source_dir: str, by=("year", "month", "weekday_name"), filters=None) -> DataFrame:
+    return measures.shift_period(source_star(spark, source_dir), by, filters)
+
+
 def provider_min_volume_rate(spark: SparkSession, source_dir: str, min_claims: int = 50) -> DataFrame:
     star = source_star(spark, source_dir)
     return measures.evaluate_measures(

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimlens.operators.dimensions import DIMENSION_SCHEMAS, sentinel_reason
-from claimlens.schemas import SERVICE_MONTH, SOURCE_SCHEMAS, service_month
+from claimlens.schemas import CLAIM_COLUMNS, SERVICE_MONTH, SOURCE_SCHEMAS, service_month
 
 FACT_SCHEMA = (
     "claim_key bigint, claim_id string, patient_id string, provider_id int, payer_id int, cpt_code string, "
@@ -26,6 +26,10 @@ FACT_SCHEMA = (
     "allowed_amount decimal(10,2), paid_amount decimal(10,2), claim_status string, is_denied boolean"
 )
 
+VERSION_SCHEMA = FACT_SCHEMA.removeprefix("claim_key bigint, ")
+# How deduplication orders rows: whether each raw text is null, and the text.
+SURVIVOR_SCHEMA = "struct<" + ", ".join(f"n{i}: boolean, v{i}: string" for i in range(len(CLAIM_COLUMNS))) + ">"
+
 TABLE_SCHEMAS = {
     **DIMENSION_SCHEMAS,
     "fact_claims": f"{FACT_SCHEMA}, {SERVICE_MONTH} int",
@@ -36,6 +40,8 @@ TABLE_SCHEMAS = {
     "stage_row_counts": "stage string, rows bigint",
     "staging_row_counts": "tbl string, rows_loaded bigint",
     **{f"staged_{name}": schema for name, schema in SOURCE_SCHEMAS.items()},
+    "claim_arrivals": f"{VERSION_SCHEMA}, valid_from timestamp_ntz, survivor {SURVIVOR_SCHEMA}",
+    "claim_history": f"{VERSION_SCHEMA}, version int, valid_from timestamp_ntz, valid_to timestamp_ntz, is_current boolean",
     "report_control": "report string, row_count bigint, claims bigint",
     # Incremental loads: each table partitioned by the run that wrote it.
     "incremental_fact_claims": FACT_SCHEMA + ", source_file string, run int",
