@@ -110,9 +110,10 @@ def find_items(docs: DataFrame, items: DataFrame, id: str = "doc_id", text: str
     """``id, item_id, containment, item_shingles``: each document with each item it contains.
 
     An item is contained if the document holds at least ``containment`` of its
-    distinct ``shingle``-word shingles.  Items with equal text count as one,
-    under their smallest id.  An item of fewer words matches nothing, nor does
-    a null text.  Items go to the tasks in lots of about ``items_at_once``,
+    distinct ``shingle``-word shingles.  An item of fewer words is contained
+    where all its words stand in a row.  Items with equal text count as one,
+    under their smallest id.  Null texts and texts without words match
+    nothing.  Items go to the tasks in lots of about ``items_at_once``,
     with one pass over the documents for each lot.
     """
     texts = saved(items.where(F.col(item_text).isNotNull()).groupBy(F.col(item_text).alias("text"))
@@ -123,15 +124,19 @@ def find_items(docs: DataFrame, items: DataFrame, id: str = "doc_id", text: str
 
     def search_lot(rows: list) -> DataFrame:
         words = WordHashes()
-        known = [(r["item_id"], s) for r in rows if len(s := np.unique(shingle_hashes(r["text"], shingle, words)))]
-        index = ItemIndex([k for k, _ in known], [s for _, s in known], functions)
+        indexes = {}  # by words in a shingle: one size for all but the shortest items
+        for size in range(shingle, 0, -1):
+            known = [(r["item_id"], s) for r in rows if len(s := np.unique(shingle_hashes(r["text"], size, words)))]
+            rows = [r for r in rows if not len(shingle_hashes(r["text"], size, words))]
+            if known:
+                indexes[size] = ItemIndex([k for k, _ in known], [s for _, s in known], functions)
         kinds = pa.from_numpy_dtype(np.float64), pa.int64()
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             hashes = WordHashes()
             for batch in batches:
-                found = [(row, index.ids[i], share, len(index.shingles[i])) for row, t in enumerate(batch.column(1))
-                         for i, share in index.search(shingle_hashes(t.as_py(), shingle, hashes), containment)]
+                found = [(row, index.ids[i], share, len(index.shingles[i])) for row, t in enumerate(batch.column(1)) for size, index in indexes.items()
+                         for i, share in index.search(shingle_hashes(t.as_py(), size, hashes), containment)]
                 if found:
                     at, item, share, size = zip(*found)
                     yield pa.RecordBatch.from_arrays(

@@ -63,6 +63,12 @@ def identify_language(docs: DataFrame, dictionaries: dict[str, bytes], text: str
     return judged.select(*[F.col(f"`{c}`") for c in others.columns], *[F.col(result)[n].alias(n) for n in names])
 
 
+def keep_known_languages(docs: DataFrame, dictionaries: dict[str, bytes], text: str = "text", margin: float = 0.01,
+                         level: int = 5) -> DataFrame:
+    """``docs`` without the texts whose language can't be told; no column changes."""
+    return docs.where(_judge(dictionaries, margin, level)(F.col(text))["accepted"])
+
+
 def _judge(dictionaries: dict[str, bytes], margin: float, level: int):
     packers: dict[str, zstandard.ZstdCompressor] = {}
 

@@ -135,10 +135,11 @@ def learn_line_model(docs: DataFrame, labels: DataFrame, id: str = "doc_id", tex
     rated = labels.where(F.col(quality).isin(0, 1)).select(F.col(id).alias("rated"), F.col(quality).cast("int").alias("good"))
     draw = F.pmod(F.xxhash64("rated"), F.lit(1 << 40)) / float(1 << 40)
     chosen = saved(rated.where(draw < samples / max(1, rated.count())).limit(2 * samples), "rated-sample")
-    lines = F.split(F.col(text), "\n", -1)
+    lines = F.split("text", "\n", -1)
     start = F.pmod(F.xxhash64("rated", F.lit(1)), F.greatest(F.lit(1), F.size(lines) - sample_lines + 1)).cast("int") + 1
     part = F.array_join(F.slice(lines, start, F.lit(sample_lines)), "\n").alias("text")
-    rows = docs.join(chosen, F.col(id) == F.col("rated")).select(part, "good").limit(2 * samples).collect()
+    texts = docs.select(F.col(id).alias("rated"), F.col(text).alias("text"))
+    rows = texts.join(chosen, "rated").select(part, "good").limit(2 * samples).collect()
     texts = sorted((r["text"], r["good"]) for r in rows if r["text"])
     if not texts:
         return LineModel(np.eye(9)[0], np.zeros((2, 2)))

@@ -58,12 +58,13 @@ def registered_domain(host: Column, suffixes: Sequence[str] = SUFFIXES) -> tuple
             F.when(long, last_two).otherwise(F.substring_index(host, ".", -1)))
 
 
-def prior_strength(counts: DataFrame, parent: str | None) -> float:
+def prior_strength(counts: DataFrame, parent: str | None, otherwise: float = 1.0) -> float:
     """How many pages of evidence the parent's share is worth for a child, by the method of moments.
 
     ``counts`` has a row per child with its ``pages`` and ``bad`` pages.  The
     spread of the children's shares beyond binomial noise gives the
     intra-class correlation r; the prior then counts as (1 - r) / r pages.
+    Where no parent has several children to compare, it is ``otherwise``.
     """
     seen = counts.where(F.col("pages") > 0)
     by_parent = (seen.groupBy(parent) if parent else seen.groupBy()).agg(
@@ -80,7 +81,7 @@ def prior_strength(counts: DataFrame, parent: str | None) -> float:
         F.sum(noise * (F.col("n") - F.col("squares") / F.col("n"))),
     ).head()
     if not together or together <= alone:
-        return 1.0
+        return otherwise
     correlation = min(0.99, max(1e-4, (spread - alone) / (together - alone)))
     return (1 - correlation) / correlation
 
@@ -106,17 +107,21 @@ def host_reputation(outcomes: DataFrame, suffixes: Sequence[str] = SUFFIXES, z:
     n, k = suffix_counts.agg(F.sum("pages"), F.sum("bad")).head()
     overall = F.lit(((k or 0) + 1) / ((n or 0) + 2))
 
-    def shrunk(strength: float, prior: Column) -> Column:
-        return (F.col("bad") + strength * prior) / (F.col("pages") + strength)
+    of_suffixes = prior_strength(suffix_counts, None)
+    of_domains = prior_strength(domains, "suffix", of_suffixes)
+    strength = prior_strength(hosts, "domain", of_domains)
 
-    of_suffix = suffix_counts.select("suffix", shrunk(prior_strength(suffix_counts, None), overall).alias("of_suffix"))
-    of_domain = domains.join(of_suffix, "suffix").select(
-        "domain", shrunk(prior_strength(domains, "suffix"), F.col("of_suffix")).alias("of_domain"))
-    strength = prior_strength(hosts, "domain")
+    def shrunk(bad: Column, pages: Column, weight: float, prior: Column) -> Column:
+        return (bad + weight * prior) / (pages + weight)
+
+    # What is expected of a host comes from the others of its domain, and of a domain from the others of its suffix
+    levels = hosts.join(domains.select("domain", F.col("pages").alias("d_pages"), F.col("bad").alias("d_bad")), "domain").join(
+        suffix_counts.select("suffix", F.col("pages").alias("s_pages"), F.col("bad").alias("s_bad")), "suffix")
+    of_suffix = shrunk(F.col("s_bad") - F.col("d_bad"), F.col("s_pages") - F.col("d_pages"), of_suffixes, overall)
+    of_domain = shrunk(F.col("d_bad") - F.col("bad"), F.col("d_pages") - F.col("pages"), of_domains, of_suffix)
     share, total = F.col("bad_share"), F.col("pages") + strength
     return (
-        hosts.join(of_domain, "domain")
-        .withColumn("bad_share", shrunk(strength, F.col("of_domain")))
+        levels.withColumn("bad_share", shrunk(F.col("bad"), F.col("pages"), strength, of_domain))
         .select("host", "pages", F.col("bad").alias("bad_pages"), "bad_share",
                 F.greatest(F.lit(0.0), share - z * F.sqrt(share * (1 - share) / (total + 1))).alias("bad_share_low"))
     )
