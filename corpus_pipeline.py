@@ -19,8 +19,7 @@ from claimlens.llm.storage import saved
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language can't be told."""
-    judged = language.identify_language(docs, language.learn_dictionaries(docs))
-    return judged.where("accepted").select(*docs.columns)
+    return language.keep_known_languages(docs, language.learn_dictionaries(docs))
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
