@@ -13,7 +13,6 @@ is found in the texts grows with them, so it joins them by key, not by broadcast
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -42,12 +41,16 @@ class WordCodes(dict):
 CODES = WordCodes()
 
 
-@lru_cache(2)
+POWERS: dict[int, np.ndarray] = {}
+
+
 def powers(base: int, bits: int) -> np.ndarray:
-    """``base`` to the power of 0 to 2^bits - 1, modulo 2^64."""
-    steps = np.full(1 << bits, base, np.uint64)
-    steps[0] = 1
-    return np.cumprod(steps)
+    """``base`` to the power of 0 to 2^bits - 1 at least, modulo 2^64."""
+    if base not in POWERS or len(POWERS[base]) < 1 << bits:
+        steps = np.full(1 << bits, base, np.uint64)
+        steps[0] = 1
+        POWERS[base] = np.cumprod(steps)
+    return POWERS[base]
 
 
 def split(text: str | None) -> list[bytes]:
