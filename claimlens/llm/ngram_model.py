@@ -12,13 +12,12 @@ tasks map the files into memory, so no machine has to hold a level.
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Callable, Iterator
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark.sql import DataFrame
@@ -27,9 +26,10 @@ from pyspark.sql import functions as F
 from claimlens.llm.storage import mapped_file, saved, write_file
 from claimlens.session import work_dir
 
-END = b"\n"  # the end of a text, as a token; no word holds a line break
+END = "\n"  # the end of a text, as a token; no word holds a line break
 ADDED = 0.1  # to each word's count
-TOKENS = 1_000_000  # looked up or counted at once
+PORTION_BYTES = 8_000_000  # of text, looked up or counted at once
+WORDS = 1_000_000  # distinct ones that a task remembers
 SHARD_BYTES = 32_000_000  # of text, for each shard; a task merges the n-grams of its shard in memory
 STEPS = 2000  # quantisation steps for a power of ten
 SELECT = np.array([[([b for b in range(8) if x >> b & 1] + [0] * 8)[r] for r in range(8)] for x in range(256)], np.int64)
@@ -37,13 +37,6 @@ BLOCKS = "shard int, data binary"
 FILES = "shard int, path string, entries long, total long"
 
 
-def words_of(text: str | None) -> list[bytes]:
-    """Words in lower case (A-Z), split at ASCII blanks, then the end token."""
-    words = (text or "").encode().lower().split()
-    words.append(END)
-    return words
-
-
 def quantised(log: np.ndarray) -> np.ndarray:
     """Logarithms of probabilities in 16 bits, to 1/2000 of a power of ten."""
     return np.minimum(np.rint(-log * STEPS), 65535).astype(np.uint16)
@@ -59,7 +52,7 @@ def packed(arrays: list[np.ndarray]) -> list[bytes]:
 
 
 def unpacked(data: np.ndarray, kinds: list[type]) -> list[np.ndarray]:
-    arrays, at = [], 0
+    arrays, at, data = [], 0, data.view(np.ndarray)
     for kind in kinds:
         size = int(data[at:at + 8].view(np.int64)[0])
         arrays.append(data[at + 8:at + 8 + size].view(kind))
@@ -68,11 +61,10 @@ def unpacked(data: np.ndarray, kinds: list[type]) -> list[np.ndarray]:
 
 
 class EliasFano:
-    """A non-decreasing sequence: the low bits packed, the high bits in unary."""
+    """A non-decreasing sequence: the low bits packed, the high bits in unary, and the ones up to each word of these."""
 
-    def __init__(self, low_bits: np.ndarray, lows: np.ndarray, highs: np.ndarray):
-        self.bits, self.lows, self.highs = np.uint64(low_bits[0]), lows, highs
-        self.ones = np.cumsum(np.bitwise_count(highs), dtype=np.int64)
+    def __init__(self, low_bits: np.ndarray, lows: np.ndarray, highs: np.ndarray, ones: np.ndarray):
+        self.bits, self.lows, self.highs, self.ones = np.uint64(low_bits[0]), lows, highs, ones
 
     @staticmethod
     def encode(values: np.ndarray) -> list[np.ndarray]:
@@ -85,17 +77,20 @@ class EliasFano:
         np.bitwise_or.at(lows, word + 1, low >> np.uint64(1) >> (np.uint64(63) - shift))
         unary = np.zeros((int(values[-1] >> np.uint64(bits)) + n + 64) // 64 * 64, bool)
         unary[(values >> np.uint64(bits)).astype(np.int64) + np.arange(n)] = True
-        return [np.array([bits], np.uint64), lows, np.packbits(unary, bitorder="little").view(np.uint64)]
+        highs = np.packbits(unary, bitorder="little").view(np.uint64)
+        return [np.array([bits], np.uint64), lows, highs, np.cumsum(np.bitwise_count(highs), dtype=np.int64)]
 
     def __getitem__(self, i: np.ndarray) -> np.ndarray:
         word = np.searchsorted(self.ones, i, "right")
         rank = i - np.where(word > 0, self.ones[word - 1], 0)
-        octets = np.ascontiguousarray(self.highs[word]).view(np.uint8).reshape(-1, 8)
-        upto = np.cumsum(np.bitwise_count(octets), axis=1, dtype=np.int64)
-        octet = (upto <= rank[:, None]).sum(1)
-        row = np.arange(len(i))
-        rank -= np.where(octet > 0, upto[row, octet - 1], 0)
-        high = (word * 64 + octet * 8 + SELECT[octets[row, octet], rank] - i).astype(np.uint64)
+        bits, skipped = self.highs[word], np.zeros(len(i), np.uint64)
+        for width in (32, 16, 8):  # halve the word towards the octet that holds the bit sought
+            ones = np.bitwise_count(bits >> skipped & np.uint64((1 << width) - 1))
+            later = rank >= ones
+            rank -= ones * later
+            skipped += later * np.uint64(width)
+        octet = (bits >> skipped & np.uint64(255)).astype(np.int64)
+        high = (word * 64 + skipped.astype(np.int64) + SELECT[octet, rank] - i).astype(np.uint64)
         at = i.astype(np.uint64) * self.bits
         word, shift = (at >> np.uint64(6)).astype(np.int64), at & np.uint64(63)
         low = self.lows[word] >> shift | self.lows[word + 1] << np.uint64(1) << (np.uint64(63) - shift)
@@ -118,15 +113,15 @@ class WordLevel:
         self.shards = [found.get(k, none) for k in range(shards)]
         self.starts = np.cumsum([0, *(len(h) for h, _ in self.shards)])
         self.tokens, self.size = sum(f.total for f in files), int(self.starts[-1])
-        self.known: dict[bytes, int] = {}
+        self.known: dict[str, int] = {}
 
-    def ids(self, words: list[bytes]) -> np.ndarray:
-        """Ids, or -1 for an unknown word."""
-        if new := [w for w in set(words) if w not in self.known]:
-            if len(self.known) + len(new) > TOKENS:
+    def ids(self, words: list[str]) -> np.ndarray:
+        """Ids of distinct words, or -1 for an unknown one."""
+        if new := [w for w in words if w not in self.known]:
+            if len(self.known) + len(new) > WORDS:
                 self.known.clear()
-                new = list(set(words))
-            hashes = np.fromiter(map(xxhash.xxh64_intdigest, new), np.uint64, len(new))
+                new = words
+            hashes = hashes_of(new)
             order = np.argsort(hashes)
             hashes, found = hashes[order], np.full(len(new), -1)
             for k, s, e in slices(shard_of(hashes, len(self.shards)), len(self.shards)):
@@ -146,11 +141,20 @@ class WordLevel:
         return np.log10((counts + ADDED) / (self.tokens + ADDED * (self.size + 1)))[back]
 
 
+def hashes_of(words: list[str]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+
+
 def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
     """Ranges of the 64-bit hashes."""
     return ((hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
 
 
+def order_by(shards: np.ndarray) -> np.ndarray:
+    """An order that sorts small numbers; numpy sorts them with their places much faster than it sorts the places."""
+    return np.sort(shards << 32 | np.arange(len(shards))) & 0xFFFFFFFF
+
+
 def slices(sorted_shards: np.ndarray, shards: int) -> Iterator[tuple[int, int, int]]:
     """(shard, start, end) of each shard's stretch."""
     edges = np.searchsorted(sorted_shards, np.arange(shards + 1))
@@ -160,10 +164,10 @@ def slices(sorted_shards: np.ndarray, shards: int) -> Iterator[tuple[int, int, i
 class SuccessorLevel:
     """The words that follow each context, a context being a node of the level before."""
 
-    KINDS = [np.int64, np.uint64, np.uint64, np.uint64, np.uint16, np.uint32, np.uint16]
+    KINDS = [np.int64, np.uint64, np.uint64, np.uint64, np.int64, np.uint16, np.uint32, np.uint16]
 
-    def __init__(self, files: list[File], shards: int, contexts: int):
-        self.shards, self.contexts, self.count = {}, contexts, shards
+    def __init__(self, files: list[File], shards: int, contexts: int, vocabulary: int):
+        self.shards, self.contexts, self.count, self.vocabulary = {}, contexts, shards, vocabulary
         entries = {f.shard: f.entries for f in files}
         self.starts = np.cumsum([0, *(entries.get(k, 0) for k in range(shards))])
         self.size = int(self.starts[-1])
@@ -177,32 +181,33 @@ class SuccessorLevel:
         ``shorter`` has the probabilities with the context shortened by a word.
         """
         nodes, logs = np.full(len(words), -1), shorter.copy()
-        order = np.argsort(contexts, kind="stable")
-        edges = context_shard(contexts[order], self.contexts, self.count)
-        for k, s, e in slices(edges, self.count):
+        shards = context_shard(contexts, self.contexts, self.count)
+        order = order_by(shards)
+        for k, s, e in slices(shards[order], self.count):
             if k not in self.shards:
                 continue
             first, pointers, rest, own, own_logs = self.shards[k]
             at = order[s:e]
-            unique, back = np.unique(contexts[at] - first, return_inverse=True)
-            inside = unique < len(rest)
-            start, end = np.zeros((2, len(unique)), np.int64)
-            start[inside], end[inside] = pointers[unique[inside]], pointers[unique[inside] + 1]
-            seen = (end > start)[back]
-            at, back = at[seen], back[seen]
-            low, high, wanted = start[back], end[back], words[at]
-            last = high
-            while len(left := np.flatnonzero(low < high)):
+            pairs, back = np.unique((contexts[at] - first).astype(np.uint64) * np.uint64(self.vocabulary + 1)
+                                    + (words[at] + 1).astype(np.uint64), return_inverse=True)
+            context, wanted = (x.astype(np.int64) for x in np.divmod(pairs, np.uint64(self.vocabulary + 1)))
+            wanted -= 1
+            heads = np.flatnonzero(np.diff(context, prepend=-1))
+            repeats = np.diff(heads, append=len(context))
+            low, last = (np.repeat(pointers[context[heads] + next], repeats) for next in (0, 1))
+            seen, high = last > low, last.copy()
+            left = np.flatnonzero(seen)
+            while len(left):
                 middle = (low[left] + high[left]) // 2
                 below = own[middle] < wanted[left]
                 low[left[below]] = middle[below] + 1
-                high = high.copy() if high is last else high
                 high[left[~below]] = middle[~below]
+                left = left[low[left] < high[left]]
             hit = low < last
             hit[hit] = own[low[hit]] == wanted[hit]
-            logs[at] = np.where(hit, 0, shorter[at] + rest[unique[back]] / -STEPS)
-            logs[at[hit]] = own_logs[low[hit]] / -STEPS
-            nodes[at[hit]] = low[hit] + self.starts[k]
+            node, log = np.full(len(pairs), -1), np.where(seen, rest[context] / -STEPS, 0)
+            node[hit], log[hit] = low[hit] + self.starts[k], own_logs[low[hit]] / -STEPS
+            nodes[at], logs[at] = node[back], log[back] + np.where(hit[back], 0, shorter[at])
         return nodes, logs
 
 
@@ -211,6 +216,14 @@ def context_shard(contexts: np.ndarray, total: int, shards: int) -> np.ndarray:
     return contexts // -(-max(total, 1) // shards)
 
 
+class Portion(NamedTuple):
+    """Some texts' tokens."""
+
+    words: list[str]  # distinct
+    places: np.ndarray  # of each token among the words
+    starts: np.ndarray  # where each text begins
+
+
 class Model:
     """The levels as tasks read them."""
 
@@ -218,33 +231,57 @@ class Model:
         self.words, self.levels = WordLevel(levels[0], shards), []
         size = self.words.size
         for files in levels[1:]:
-            self.levels.append(SuccessorLevel(files, shards, size))
+            self.levels.append(SuccessorLevel(files, shards, size, self.words.size))
             size = self.levels[-1].size
 
-    def read(self, ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Log10 probabilities of the tokens of texts that begin at ``starts``, by words alone and in context,
-        and each token's longest context as the last level's node (-1 where it is unknown)."""
-        alone = log = self.words.log(ids)
+    def read(self, portion: Portion) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Each token's id, its log10 probability by itself and in context, and its longest context as the
+        last level's node (-1 where it is unknown)."""
+        words, places, starts = portion
+        ids = self.words.ids(words)
+        alone = log = self.words.log(ids)[places]
+        ids = ids[places]
         context = np.roll(ids, 1)
         context[starts] = self.words.ids([END])[0]
         for level in self.levels:
             nodes, log = level.step(context, ids, log)
             context = np.roll(nodes, 1)
             context[starts] = -1
-        return alone, log, context
-
-
-def portions(texts: Iterator) -> Iterator[tuple[list[bytes], np.ndarray]]:
-    """Tokens of whole texts, about a million at a time, and where each text begins."""
+        return ids, alone, log, context
+
+
+def tokens_of(texts: pa.Array) -> Portion:
+    """Words in lower case (A-Z), split at ASCII blanks, and after each text's words the end token."""
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
+    found = lists.flatten().dictionary_encode()
+    real = pc.binary_length(found.dictionary).to_numpy() > 0  # blanks at either end of a text leave an empty word
+    places = found.indices.to_numpy()
+    filled = np.concatenate([[0], np.cumsum(real[places])])
+    ends = filled[np.cumsum(pc.list_value_length(lists).to_numpy())] + np.arange(1, len(texts) + 1)  # with the end tokens so far
+    tokens = np.full(ends[-1], len(real))
+    is_word = np.ones(len(tokens), bool)
+    is_word[ends - 1] = False
+    tokens[is_word] = places[real[places]]
+    return Portion([*found.dictionary.to_pylist(), END], tokens, np.concatenate([[0], ends[:-1]]))
+
+
+def portions(columns: Iterator[pa.Array]) -> Iterator[Portion]:
+    """Whole texts, some megabytes at a time."""
     held, size = [], 0
-    for text in texts:
-        held.append(words_of(text.as_py()))
-        size += len(held[-1])
-        if size >= TOKENS:
-            yield list(chain.from_iterable(held)), np.cumsum([0, *map(len, held[:-1])])
-            held, size = [], 0
+    for texts in columns:
+        until = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        start = 0
+        while start < len(texts):
+            before = until[start - 1] if start else 0
+            end = min(int(np.searchsorted(until, before + PORTION_BYTES - size)) + 1, len(texts))
+            held.append(texts[start:end])
+            size += int(until[end - 1] - before)
+            start = end
+            if size >= PORTION_BYTES:
+                yield tokens_of(pa.concat_arrays(held))
+                held, size = [], 0
     if held:
-        yield list(chain.from_iterable(held)), np.cumsum([0, *map(len, held[:-1])])
+        yield tokens_of(pa.concat_arrays(held))
 
 
 def block(arrays: list[np.ndarray]) -> bytes:
@@ -253,14 +290,23 @@ def block(arrays: list[np.ndarray]) -> bytes:
     return zstandard.ZstdCompressor(level=1).compress(b"".join(packed([np.diff(keys, prepend=keys.dtype.type(0)), *rest])))
 
 
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that sorts the keys, and where in it each distinct key begins."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    return order, np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+
+
+def summed(keys: np.ndarray, counts: np.ndarray, *rest: np.ndarray) -> list[np.ndarray]:
+    """Distinct keys in order, their counts added, and what else belongs to each key."""
+    order, first = distinct(keys)
+    return [keys[order[first]], np.add.reduceat(counts[order], first, dtype=np.int64), *(r[order[first]] for r in rest)]
+
+
 def merged(blocks: list[bytes], kinds: list[type]) -> list[np.ndarray]:
-    """Blocks as one: distinct keys in order, their counts added, and the first of what else they have."""
+    """Blocks as one."""
     tables = [unpacked(np.frombuffer(zstandard.ZstdDecompressor().decompress(b), np.uint8), kinds) for b in blocks]
-    keys, counts, *rest = (np.concatenate(c) for c in zip(*((np.cumsum(k, dtype=k.dtype), *r) for k, *r in tables)))
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    return [keys[first], np.add.reduceat(counts[order], first, dtype=np.int64), *(r[order[first]] for r in rest)]
+    return summed(*(np.concatenate(c) for c in zip(*((np.cumsum(k, dtype=k.dtype), *r) for k, *r in tables))))
 
 
 def rows(found: list[tuple[int, bytes]]) -> pa.RecordBatch:
@@ -270,20 +316,20 @@ def rows(found: list[tuple[int, bytes]]) -> pa.RecordBatch:
 
 def count_words(shards: int) -> Callable:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter = Counter()
+        held, size = [], 0
 
         def flush() -> pa.RecordBatch:
-            hashes = np.fromiter(map(xxhash.xxh64_intdigest, counts), np.uint64, len(counts))
-            order = np.argsort(hashes)
-            hashes, number = hashes[order], np.fromiter(counts.values(), np.int64, len(counts))[order]
-            counts.clear()
+            hashes, number = summed(*map(np.concatenate, zip(*held)))
             return rows([(k, block([hashes[s:e], number[s:e]])) for k, s, e in slices(shard_of(hashes, shards), shards)])
 
-        for words, _ in portions(chain.from_iterable(b.column(0) for b in batches)):
-            counts.update(words)
-            if len(counts) > TOKENS:
+        for words, places, _ in portions(b.column(0) for b in batches):
+            number = np.bincount(places, minlength=len(words))
+            held.append((hashes_of(words)[number > 0], number[number > 0]))
+            size += len(words)
+            if size > WORDS:
                 yield flush()
-        if counts:
+                held, size = [], 0
+        if held:
             yield flush()
 
     return count
@@ -294,18 +340,17 @@ def count_successors(levels: list[list[File]], shards: int) -> Callable:
         model = Model(levels, shards)
         vocabulary = np.uint64(model.words.size)
         total = model.levels[-1].size if model.levels else model.words.size
-        for words, starts in portions(chain.from_iterable(b.column(0) for b in batches)):
-            ids = model.words.ids(words)
-            _, shorter, contexts = model.read(ids, starts)
-            order = np.argsort(contexts, kind="stable")
-            order = order[np.searchsorted(contexts[order], 0):]
-            found = []
-            for k, s, e in slices(context_shard(contexts[order], total, shards), shards):
+        for portion in portions(b.column(0) for b in batches):
+            ids, _, shorter, contexts = model.read(portion)
+            parts = context_shard(contexts, total, shards)
+            order, found = order_by(parts), []
+            for k, s, e in slices(parts[order], shards):
                 at = order[s:e]
                 first = k * -(-max(total, 1) // shards)
-                keys, place, number = np.unique((contexts[at] - first).astype(np.uint64) * vocabulary + ids[at].astype(np.uint64),
-                                                return_index=True, return_counts=True)
-                found.append((k, block([keys, number, quantised(shorter[at[place]])])))
+                keys = (contexts[at] - first).astype(np.uint64) * vocabulary + ids[at].astype(np.uint64)
+                by_key, heads = distinct(keys)
+                place = by_key[heads]
+                found.append((k, block([keys[place], np.diff(heads, append=len(keys)), quantised(shorter[at[place]])])))
             yield rows(found)
 
     return count
@@ -399,9 +444,9 @@ def score_texts(docs: DataFrame, levels: list[list[File]], id: str = "doc_id", t
         model = Model(levels, shards)
         for batch in batches:
             parts = []
-            for words, starts in portions(batch.column(1)):
-                ids = model.words.ids(words)
-                alone, log, _ = model.read(ids, starts)
+            for portion in portions(iter([batch.column(1)])):
+                ids, alone, log, _ = model.read(portion)
+                starts = portion.starts
                 parts.append((np.diff(starts, append=len(ids)), np.add.reduceat(ids >= 0, starts, dtype=np.int64),
                               np.full(len(starts), model.words.tokens), np.add.reduceat(alone, starts), np.add.reduceat(log, starts)))
             if parts:

@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -252,15 +253,30 @@ def test_licence_notices(spark, docs, empty):
     assert licences.find_licences(empty, model).count() == 0
 
 
+def tokens_of(text: str | None) -> list[str]:
+    return [*(w.decode() for w in (text or "").encode().lower().split()), "\n"]
+
+
+def test_tokens_of_portions(docs, monkeypatch):
+    monkeypatch.setattr(ngram_model, "PORTION_BYTES", 5000)
+    texts = [*texts_of(docs).values(), " É\x1cA\tÉ\x0b\x0c\r\n b\u00a0C ", None]
+    batches = [pa.array(texts[:9], pa.string()), pa.array([], pa.string()), pa.array(texts[9:], pa.string())]
+    found = []
+    for words, places, starts in ngram_model.portions(iter(batches)):
+        assert len(set(words)) == len(words)
+        found += [[words[k] for k in places[s:e]] for s, e in zip(starts, [*starts[1:], len(places)])]
+    assert found == [tokens_of(t) for t in texts]
+
+
 @pytest.mark.parametrize("order", [2, 3])
 def test_language_model(spark, docs, empty, order):
     texts = texts_of(docs)
     train = docs.where("doc_id % 4 <> 0")
     model = ngram_model.learn_model(train, order=order, shards=5)
-    counts = Counter(w for i, t in texts.items() if i % 4 for w in ngram_model.words_of(t))
+    counts = Counter(w for i, t in texts.items() if i % 4 for w in tokens_of(t))
     tokens, size = sum(counts.values()), len(counts)
     for r in ngram_model.score_texts(docs, model, shards=5).collect():
-        words = ngram_model.words_of(texts[r["doc_id"]])
+        words = tokens_of(texts[r["doc_id"]])
         base = sum(math.log10((counts[w] + 0.1) / (tokens + 0.1 * (size + 1))) for w in words)
         assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(words), sum(w in counts for w in words), tokens)
         assert r["base_score"] == pytest.approx(base) and r["score"] < 0
@@ -268,7 +284,7 @@ def test_language_model(spark, docs, empty, order):
     # after any context, the probabilities of all words and the unknown one add up to 1
     read = ngram_model.Model(model, 5)
     every = np.arange(-1, size)
-    context = np.full(len(every), read.words.ids([b"ba"])[0])
+    context = np.full(len(every), read.words.ids(["ba"])[0])
     for level in read.levels[:1]:
         nodes, log = level.step(context, every, read.words.log(every))
         assert (10 ** log).sum() == pytest.approx(1, abs=2e-3) and (nodes >= 0).any()
