@@ -1,9 +1,9 @@
 """Licence notices in texts.
 
 A sparse logistic regression on words and word pairs tells which licence
-family a paragraph names.  It learns from notice templates, phrased and
-worded in many ways, against ordinary paragraphs of the corpus.  Its
-probabilities are calibrated on templates held out of training; a paragraph
+family a sentence names.  It learns from notice templates, phrased and
+worded in many ways, against ordinary sentences of the corpus.  Its
+probabilities are calibrated on templates held out of training; a sentence
 about licensing whose family stays unsure is ``unknown``.  A comparison with
 the family's templates confirms each prediction.
 """
@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 NONE, UNKNOWN = "none", "unknown"
 WORD = re.compile(r"\w+(?:[.-]\w+)*")
+SENTENCE = re.compile(r"\S.*?(?:[.!?](?=\s)|$)", re.DOTALL)
+WINDOW = 12  # words; longer sentences are read in overlapping windows, so that other words can't drown a notice
 
 # How licence notices name each family.
 FAMILIES = {
@@ -34,7 +36,8 @@ FAMILIES = {
     "gpl": ["the GNU General Public License, version 3", "the GNU General Public License, version 2", "the GNU GPL v3", "GPL-3.0"],
     "lgpl": ["the GNU Lesser General Public License, version 2.1", "the GNU LGPL v3", "LGPL-2.1"],
     "agpl": ["the GNU Affero General Public License, version 3", "the GNU AGPL v3", "AGPL-3.0"],
-    "mit": ["the MIT License", "the MIT license (MIT)", "an MIT-style license"],
+    "isc": ["the ISC License", "ISC"],
+    "mit": ["the MIT License", "the MIT license (MIT)", "an MIT-style license", "MIT"],
     "mpl-2.0": ["the Mozilla Public License, Version 2.0", "the Mozilla Public License 2.0", "MPL-2.0"],
 }
 
@@ -43,13 +46,16 @@ FRAMES = [
     "Licensed under {}.", "Released under {}.", "This work is licensed under {}.", "Distributed under {}.",
     "This file is part of a project licensed under {}.", "This program is free software; you can redistribute it under the terms of {}.",
     "The source code is made available under {}.", "See the LICENSE file; the terms are those of {}.", "License: {}", "Content is available under {}.",
+    "SPDX-License-Identifier: {}",
 ]
 
 # Notices that name no licence by these phrases.
 NOTICES = {
     "proprietary": ["All rights reserved.", "Copyright 2024 Example Inc. All rights reserved.", "No part of this publication may be reproduced without permission.",
                     "This document is proprietary and confidential.", "Unauthorized copying of this file is strictly prohibited."],
-    "mit": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files."],
+    "mit": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files.",
+            "The software is provided \"as is\", without warranty of any kind, express or implied."],
+    "isc": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted."],
     "bsd": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met."],
     "cc0": ["This work has been dedicated to the public domain."],
     UNKNOWN: [f.format(name) for f in FRAMES for name in ("the Example License", "a custom license", "our own terms", "the license of the vendor")],
@@ -73,6 +79,17 @@ def terms(text: str) -> list[str]:
     return [*words, *map(" ".join, zip(words, words[1:]))]
 
 
+def pieces(line: str) -> list[tuple[int, int]]:
+    """Where the sentences of a line start and end; of a long sentence, windows that overlap by half."""
+    found = []
+    for sentence in SENTENCE.finditer(line):
+        words = [w.span() for w in re.finditer(r"\S+", sentence[0])]
+        for i in range(0, max(1, len(words) - WINDOW // 2), WINDOW // 2):
+            part = words[i:i + WINDOW]
+            found.append((sentence.start() + part[0][0], sentence.start() + part[-1][1]))
+    return found
+
+
 @dataclass
 class LicenceModel:
     classes: list[str]
@@ -87,6 +104,38 @@ class LicenceModel:
         chance = np.exp(self.sharpness * (score - score.max()))
         return chance / chance.sum()
 
+    def notices(self, line: str, sure: float) -> list[tuple[int, int, str, float]]:
+        """(start, end, family, probability) of each notice in a line.
+
+        The likeliest pieces count first; one that overlaps a likelier piece of
+        another family is part of that.  Neighbours of one family are one
+        notice, and a piece of no known family belongs to its neighbour.
+        """
+        no, parts, hits = self.classes.index(NONE), pieces(line), {}
+        for i, (start, end) in enumerate(parts):
+            chance = self.probabilities(line[start:end])
+            if chance[no] < 0.5:
+                chance[no] = 0
+                best = int(chance.argmax())
+                hits[i] = float(chance[best]), self.classes[best] if chance[best] >= sure else UNKNOWN
+        taken: dict[int, str] = {}
+        for i in sorted(hits, key=lambda i: (hits[i][1] == UNKNOWN, -hits[i][0], i)):
+            sides = [taken[j] for j in (i - 1, i + 1) if j in taken and parts[min(i, j)][1] > parts[max(i, j)][0]]
+            if all(family == hits[i][1] for family in sides):
+                taken[i] = hits[i][1]
+        found: list[tuple[int, int, str, float]] = []
+        last = -2
+        for i in sorted(taken):
+            (start, end), family, chance = parts[i], taken[i], hits[i][0]
+            if i == last + 1 and (family == found[-1][2] or UNKNOWN in (family, found[-1][2])):
+                start, _, before, chance_before = found.pop()
+                if before != UNKNOWN:
+                    chance = chance_before if family == UNKNOWN else max(chance, chance_before)
+                    family = before
+            found.append((start, end, family, chance))
+            last = i
+        return found
+
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, classes: int, penalty: float = 1e-3) -> np.ndarray:
     """Weights of a multinomial logistic regression, by accelerated gradient steps until the gradient vanishes."""
@@ -107,14 +156,15 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, classes: int, penalty: float = 1e
 
 
 def learn_licences(paragraphs: list[str], seed: int = 7) -> LicenceModel:
-    """Train on the notice templates, worded anew by dropping words, and on ordinary ``paragraphs`` of the corpus.
+    """Train on the notice templates, worded anew by dropping words, and on a sentence of each of the corpus's ordinary ``paragraphs``.
 
-    Paragraphs that resemble a notice are left out, as they may be one.  A
+    Sentences that resemble a notice are left out, as they may be one.  A
     fifth of all examples sets the probabilities' sharpness.
     """
     rng, notices = random.Random(seed), templates()
     known = {t for _, text in notices for t in terms(text) if " " in t}
-    plain = [p for p in paragraphs if len(known & set(terms(p))) < 2]
+    drawn = [p[slice(*rng.choice(parts))] for p in paragraphs if (parts := pieces(p))]
+    plain = [p for p in drawn if len(known & set(terms(p))) < 2]
     once = {text for texts in NOTICES.values() for text in texts}
     examples = notices.copy()
     for family, text in notices + 10 * [(f, t) for f, t in notices if t in once]:  # these have no other phrases
@@ -152,9 +202,9 @@ def sample_paragraphs(docs: DataFrame, id: str = "doc_id", text: str = "text", s
 
 def find_licences(docs: DataFrame, model: LicenceModel, id: str = "doc_id", text: str = "text", sure: float = 0.5,
                   alike: float = 0.6) -> DataFrame:
-    """A row per paragraph that is a licence notice, of every text.
+    """A row per licence notice of every text; a line may hold several.
 
-    Returns the id column, ``line`` (from 0), ``notice`` (the paragraph),
+    Returns the id column, ``line`` (from 0), ``notice`` (its sentences, or the part of a long one),
     ``licence``, ``probability``, ``similarity`` and ``confirmed``.  A notice
     whose likeliest family has less than the probability ``sure`` is
     ``unknown``.  It is confirmed if it holds the share ``alike`` of the words
@@ -168,7 +218,7 @@ def find_licences(docs: DataFrame, model: LicenceModel, id: str = "doc_id", text
         known: dict[str, list[set[str]]] = {}
         for family, notice in templates():
             known.setdefault(family, []).append(set(terms(notice)))
-        # a paragraph none of whose words favours a licence over ordinary text can't be a notice
+        # a line none of whose words favours a licence over ordinary text can't be a notice
         lead = {t: float((w - w[no]).max()) for t, w in model.weights.items()}
         telling = {t for t, gain in lead.items() if gain > 0 and " " not in t}
         for batch in batches:
@@ -177,15 +227,10 @@ def find_licences(docs: DataFrame, model: LicenceModel, id: str = "doc_id", text
                 for number, line in enumerate((value.as_py() or "").split("\n")):
                     if telling.isdisjoint(WORD.findall(line.lower())):
                         continue
-                    chance = model.probabilities(line)
-                    if chance[no] >= 0.5:
-                        continue
-                    chance[no] = 0
-                    best = int(chance.argmax())
-                    family = model.classes[best] if chance[best] >= sure else UNKNOWN
-                    own = set(terms(line))
-                    similarity = max((len(own & t) / len(t) for t in known.get(family, ())), default=0.0)
-                    found.append((row, number, line, family, float(chance[best]), similarity, similarity >= alike))
+                    for start, end, family, chance in model.notices(line, sure):
+                        own = set(terms(line[start:end]))
+                        similarity = max((len(own & t) / len(t) for t in known.get(family, ())), default=0.0)
+                        found.append((row, number, line[start:end], family, chance, similarity, similarity >= alike))
             if found:
                 at, *columns = zip(*found)
                 yield pa.RecordBatch.from_arrays(

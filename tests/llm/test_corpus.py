@@ -253,6 +253,24 @@ def test_licence_notices(spark, docs, empty):
     assert licences.find_licences(empty, model).count() == 0
 
 
+def test_every_notice_of_a_long_line_is_found():
+    model = licences.learn_licences([line for i in range(50) for line in prose(i, 40).split("\n")] + 50 * ["It was the end of a day in which all of them were at the house."])
+    common = "the of a and it was in which they had been at this house for all day but not on that road".split()
+
+    def found(line):
+        return [family for *_, family, _ in model.notices(line, 0.5)]
+
+    assert found("The code is licensed under the MIT License. The texts are available under CC BY-SA 4.0.") == ["mit", "cc-by-sa"]
+    assert found("SPDX-License-Identifier: Apache-2.0") == ["apache-2.0"] and found("") == found(" \t") == []
+    assert found("Copyright 2024 Example Inc. All rights reserved.") == ["proprietary"]
+    rng, hits = random.Random(1), 0
+    for _ in range(50):
+        words = rng.choices(common, k=400)
+        words.insert(rng.randrange(400), "All rights reserved")
+        hits += found(" ".join(words)) == ["proprietary"]
+    assert hits >= 45
+
+
 def tokens_of(text: str | None) -> list[str]:
     return [*(w.decode() for w in (text or "").encode().lower().split()), "\n"]
 
