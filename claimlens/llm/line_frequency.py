@@ -12,7 +12,7 @@ def _lines(text: Column) -> Column:
     return F.split(text, "\n", -1)
 
 
-def _key(line: Column) -> Column:
+def line_key(line: Column) -> Column:
     """64-bit key of a line without its outer blanks; null for a blank line."""
     bare = F.trim(line)
     return F.when(bare != "", F.xxhash64(bare))
@@ -26,7 +26,7 @@ def site_boilerplate(docs: DataFrame, site: str, text: str, ratio: float, min_pa
     turn content into boilerplate.  A site's list has at most its mean number
     of lines on a page, divided by ``ratio``, entries.
     """
-    keys = F.array_distinct(F.transform(_lines(F.col(text)), _key))
+    keys = F.array_distinct(F.transform(_lines(F.col(text)), line_key))
     whole_page = F.array(F.lit(None).cast("long"))  # a null line on every page counts the pages
     counts = saved(
         docs.where(F.col(text).isNotNull())
@@ -56,7 +56,7 @@ def drop_site_boilerplate(docs: DataFrame, site: str = "source", text: str = "te
     lists = saved(site_boilerplate(docs, site, text, ratio, min_pages), "site-boilerplate")
     of, drop = fresh(docs, "boilerplate_site"), fresh(docs, "boilerplate_lines")
     lists = lists.select(F.col("site").alias(of), F.col("lines").alias(drop))
-    kept = F.filter(_lines(F.col(text)), lambda line: ~F.coalesce(F.array_contains(F.col(drop), _key(line)), F.lit(False)))
+    kept = F.filter(_lines(F.col(text)), lambda line: ~F.coalesce(F.array_contains(F.col(drop), line_key(line)), F.lit(False)))
     rest = F.array_join(kept, "\n")
     cleaned = F.when(F.col(drop).isNull() | (F.trim(rest) == ""), F.col(text)).otherwise(rest)
     return docs.join(lists, F.col(site).eqNullSafe(F.col(of)), "left").select(

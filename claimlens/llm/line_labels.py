@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimlens.llm.line_frequency import line_key, site_boilerplate
 from claimlens.llm.storage import fresh, saved
 
 SYMBOLS = b"#*$%&|<>"
@@ -125,26 +126,37 @@ def fit_chain(texts: list[tuple[np.ndarray, np.ndarray]], penalty: float = 0.01)
 
 
 def learn_line_model(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text", quality: str = "quality",
-                     samples: int = 2000, sample_lines: int = 1000) -> LineModel:
+                     site: str = "source", samples: int = 2000, sample_lines: int = 1000, ratio: float = 0.05, min_pages: int = 5) -> LineModel:
     """Learn from about ``samples`` texts that are labelled good (``quality`` 1) or bad (0), drawn evenly by id.
 
     Of a text with more lines, ``sample_lines`` in a row from a drawn place count.
-    The lines of a good text count as content, those of a bad one as
-    boilerplate.  Without labelled texts the model calls every line content.
+    The lines of a bad text count as boilerplate, and so do those of a good one
+    that recur on more than ``ratio`` of its site's pages, ``min_pages`` at
+    least; the others are content.  Without labelled texts the model calls
+    every line content.
     """
     rated = labels.where(F.col(quality).isin(0, 1)).select(F.col(id).alias("rated"), F.col(quality).cast("int").alias("good"))
     draw = F.pmod(F.xxhash64("rated"), F.lit(1 << 40)) / float(1 << 40)
     chosen = saved(rated.where(draw < samples / max(1, rated.count())).limit(2 * samples), "rated-sample")
     lines = F.split("text", "\n", -1)
     start = F.pmod(F.xxhash64("rated", F.lit(1)), F.greatest(F.lit(1), F.size(lines) - sample_lines + 1)).cast("int") + 1
-    part = F.array_join(F.slice(lines, start, F.lit(sample_lines)), "\n").alias("text")
-    texts = docs.select(F.col(id).alias("rated"), F.col(text).alias("text"))
-    rows = texts.join(chosen, "rated").select(part, "good").limit(2 * samples).collect()
-    texts = sorted((r["text"], r["good"]) for r in rows if r["text"])
-    if not texts:
-        return LineModel(np.eye(9)[0], np.zeros((2, 2)))
-    split = [(worded_lines(t), good) for t, good in texts]
-    return fit_chain([(line_features(lines), np.full(len(lines), good)) for lines, good in split if lines])
+    part = F.slice(lines, start, F.lit(sample_lines))
+    recurring = site_boilerplate(docs, site, text, ratio, min_pages).select(F.col("site").alias("of"), F.col("lines").alias("recurring"))
+    texts = docs.select(F.col(id).alias("rated"), F.col(text).alias("text"), F.col(site).alias("site")).join(chosen, "rated")
+    rows = (
+        texts.select("site", "good", part.alias("lines")).where("lines is not null").limit(2 * samples)
+        .join(recurring, F.col("site").eqNullSafe(F.col("of")), "left")
+        .select("good", "lines", F.transform("lines", lambda line: F.coalesce(
+            F.array_contains("recurring", line_key(line)), F.lit(False))).alias("recurs"))
+        .collect()
+    )
+    sequences = []
+    for good, lines, recurs in sorted(map(tuple, rows)):
+        worded = [(line.encode(), int(good and not again)) for line, again in zip(lines, recurs) if line.encode().strip(BLANKS)]
+        if worded:
+            written, content = zip(*worded)
+            sequences.append((line_features(list(written)), np.array(content)))
+    return fit_chain(sequences) if sequences else LineModel(np.eye(9)[0], np.zeros((2, 2)))
 
 
 def text_statistics(text: str | None) -> tuple[int, int, int, int, int]:

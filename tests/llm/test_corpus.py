@@ -230,6 +230,17 @@ def test_quality_counts_and_verdicts(spark, docs, empty):
     assert line_labels.learn_line_model(empty, labels).labels([b"any"]) == [1]
 
 
+def test_menus_of_good_texts_are_boilerplate(spark):
+    """Made-up pages with their site's menu and footer."""
+    menu, footer = "Home | News | About | Contact", "Terms | Privacy | Cookies"
+    good = [(i, f"{menu}\n{prose(i, 90)}\n{footer}", None, ("a", None)[i % 2], None) for i in range(60)]
+    bad = [(100 + i, prose(i, 90).replace(" ", " | ").replace("a", "#"), None, "b", None) for i in range(60)]
+    labels = spark.createDataFrame([(i, int(i < 100)) for i, *_ in good + bad], "doc_id long, quality int")
+    model = line_labels.learn_line_model(spark.createDataFrame(good + bad, SCHEMA), labels)
+    lines = prose(500, 90).encode().split(b"\n")
+    assert model.labels([menu.encode(), *lines, footer.encode()]) == [0, *[1] * len(lines), 0]
+
+
 def test_viterbi_finds_the_best_labels():
     rng = np.random.default_rng(5)
     model = line_labels.LineModel(rng.normal(size=9) * 3, rng.normal(size=(2, 2)))
