@@ -97,6 +97,12 @@ class LicenceModel:
     weights: dict[str, np.ndarray]  # of each term; absent terms weigh nothing
     sharpness: float = 1.0  # by which scores are multiplied to make their probabilities true
 
+    def __post_init__(self):
+        no = self.classes.index(NONE)
+        # how far each term can lift a family over ordinary text, and the sum that a notice must exceed
+        self.lift = {t: float(np.delete(w - w[no], no).max()) for t, w in self.weights.items()}
+        self.needed = float(self.bias[no] - np.delete(self.bias, no).max() - np.log(len(self.classes) - 1) / self.sharpness)
+
     def probabilities(self, text: str) -> np.ndarray:
         score = self.bias.copy()
         for term in self.weights.keys() & set(terms(text)):
@@ -104,6 +110,22 @@ class LicenceModel:
         chance = np.exp(self.sharpness * (score - score.max()))
         return chance / chance.sum()
 
+    def telling_words(self) -> set[str]:
+        """Words of which every notice has at least one: all the others together can't outweigh ordinary text."""
+        gain, spare = {t: max(0.0, lift) for t, lift in self.lift.items()}, self.needed
+        pairs: dict[str, list[str]] = {}
+        for pair in gain:
+            for word in set(pair.split(" ")) if " " in pair else ():
+                pairs.setdefault(word, []).append(pair)
+        weak: set[str] = set()
+        words = sorted((t for t in gain if " " not in t), key=lambda t: (gain[t], t))
+        for word in words:
+            added = gain[word] + sum(gain[p] for p in pairs.get(word, ()) if weak.issuperset(set(p.split(" ")) - {word}))
+            if added < spare:
+                spare -= added
+                weak.add(word)
+        return set(words) - weak
+
     def notices(self, line: str, sure: float) -> list[tuple[int, int, str, float]]:
         """(start, end, family, probability) of each notice in a line.
 
@@ -113,6 +135,8 @@ class LicenceModel:
         """
         no, parts, hits = self.classes.index(NONE), pieces(line), {}
         for i, (start, end) in enumerate(parts):
+            if sum(map(self.lift.__getitem__, self.lift.keys() & set(terms(line[start:end])))) < self.needed:
+                continue
             chance = self.probabilities(line[start:end])
             if chance[no] < 0.5:
                 chance[no] = 0
@@ -212,15 +236,12 @@ def find_licences(docs: DataFrame, model: LicenceModel, id: str = "doc_id", text
     """
     names = ["line", "notice", "licence", "probability", "similarity", "confirmed"]
     kinds = [pa.int32(), pa.string(), pa.string(), pa.float64(), pa.float64(), pa.bool_()]
-    no = model.classes.index(NONE)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, list[set[str]]] = {}
         for family, notice in templates():
             known.setdefault(family, []).append(set(terms(notice)))
-        # a line none of whose words favours a licence over ordinary text can't be a notice
-        lead = {t: float((w - w[no]).max()) for t, w in model.weights.items()}
-        telling = {t for t, gain in lead.items() if gain > 0 and " " not in t}
+        telling = model.telling_words()
         for batch in batches:
             found = []
             for row, value in enumerate(batch.column(1)):

@@ -268,8 +268,12 @@ def test_every_notice_of_a_long_line_is_found():
     model = licences.learn_licences([line for i in range(50) for line in prose(i, 40).split("\n")] + 50 * ["It was the end of a day in which all of them were at the house."])
     common = "the of a and it was in which they had been at this house for all day but not on that road".split()
 
+    telling = model.telling_words()
+
     def found(line):
-        return [family for *_, family, _ in model.notices(line, 0.5)]
+        notices = model.notices(line, 0.5)
+        assert not notices or not telling.isdisjoint(licences.WORD.findall(line.lower()))
+        return [family for *_, family, _ in notices]
 
     assert found("The code is licensed under the MIT License. The texts are available under CC BY-SA 4.0.") == ["mit", "cc-by-sa"]
     assert found("SPDX-License-Identifier: Apache-2.0") == ["apache-2.0"] and found("") == found(" \t") == []
