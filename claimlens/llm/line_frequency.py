@@ -22,9 +22,11 @@ def site_boilerplate(docs: DataFrame, site: str, text: str, ratio: float, min_pa
     """The boilerplate lines of each site: ``site, pages, lines`` (keys of the lines).
 
     A line is boilerplate if more than ``ratio`` of the site's pages hold it,
-    and at least ``min_pages`` do.  Equal pages count as one, so copies don't
-    turn content into boilerplate.  A site's list has at most its mean number
-    of lines on a page, divided by ``ratio``, entries.
+    and at least ``min_pages`` do, or all pages of a smaller site.  Two pages
+    can't tell a frame from a copy, so their lines never count.  Equal pages
+    count as one, so copies don't turn content into boilerplate.  A site's list
+    has at most its mean number of lines on a page, divided by ``ratio``,
+    entries.
     """
     keys = F.array_distinct(F.transform(_lines(F.col(text)), line_key))
     whole_page = F.array(F.lit(None).cast("long"))  # a null line on every page counts the pages
@@ -32,14 +34,14 @@ def site_boilerplate(docs: DataFrame, site: str, text: str, ratio: float, min_pa
         docs.where(F.col(text).isNotNull())
         .select(F.col(site).alias("site"), F.xxhash64(text).alias("page"), F.explode(F.array_union(whole_page, keys)).alias("line"))
         .groupBy("site", "line").agg(F.count_distinct("page").alias("pages"))
-        .where(F.col("pages") >= min_pages),
+        .where(F.col("pages") >= min(3, min_pages)),
         "line-counts",
     )
     totals = counts.where(F.col("line").isNull()).select(F.col("site").alias("of"), F.col("pages").alias("total"))
     return (
         counts.where(F.col("line").isNotNull())
         .join(totals, F.col("site").eqNullSafe(F.col("of")))
-        .where(F.col("pages") > ratio * F.col("total"))
+        .where((F.col("pages") > ratio * F.col("total")) & (F.col("pages") >= F.least(F.lit(min_pages), "total")))
         .groupBy("site").agg(F.max("total").alias("pages"), F.collect_list("line").alias("lines"))
     )
 
@@ -49,15 +51,20 @@ def drop_site_boilerplate(docs: DataFrame, site: str = "source", text: str = "te
     """``docs`` without the lines that more than ``ratio`` of their site's pages hold.
 
     Every row and column stays; only ``text`` changes.  A null text stays null,
-    a null site is a site of its own, and a page made of boilerplate alone is
-    kept whole, since it is a copy of others rather than a frame around
-    content.
+    and a null site is a site of its own.  A page made of boilerplate alone
+    becomes empty, unless its site holds the whole text more than once: then
+    it is a copied page, not a frame without content, and stays as it is.
     """
     lists = saved(site_boilerplate(docs, site, text, ratio, min_pages), "site-boilerplate")
     of, drop = fresh(docs, "boilerplate_site"), fresh(docs, "boilerplate_lines")
     lists = lists.select(F.col("site").alias(of), F.col("lines").alias(drop))
+    listed = docs.join(lists, F.col(site).eqNullSafe(F.col(of)), "left")
     kept = F.filter(_lines(F.col(text)), lambda line: ~F.coalesce(F.array_contains(F.col(drop), line_key(line)), F.lit(False)))
     rest = F.array_join(kept, "\n")
-    cleaned = F.when(F.col(drop).isNull() | (F.trim(rest) == ""), F.col(text)).otherwise(rest)
-    return docs.join(lists, F.col(site).eqNullSafe(F.col(of)), "left").select(
+
+    bare = listed.where(F.col(drop).isNotNull() & (F.trim(F.col(text)) != "") & (F.trim(rest) == ""))
+    page, copied = F.xxhash64(site, text), fresh(docs, "copied_page")
+    copies = saved(bare.groupBy(page.alias(copied)).count().where("count > 1").select(copied), "copied-pages")
+    cleaned = F.when(F.col(drop).isNull() | F.col(copied).isNotNull(), F.col(text)).otherwise(rest)
+    return listed.join(copies, page == F.col(copied), "left").select(
         *[cleaned.alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns])

@@ -144,10 +144,14 @@ def test_boilerplate_lines_go(spark, docs, empty):
     rows = [(i, f"menu\ntext {i}\n" + ("rare\n" if i < 2 else "") + "end", "en", "a", "x") for i in range(40)]
     rows += [(100 + i, "copied page\nof two lines", "en", "a", "x") for i in range(40)]
     rows += [(200, None, "en", "a", "x"), (201, "menu\nend", "en", "a", "x"), (202, "menu\nother site", "en", None, "x")]
+    rows += [(300 + i, f"menu\nsmall site {i}", "en", "b", "x") for i in range(3)] + [(310 + i, f"same\n{i}", "en", "c", "x") for i in range(2)]
+    rows += [(320 + i, "end\nmenu", "en", "a", "x") for i in range(2)]
     found = texts_of(line_frequency.drop_site_boilerplate(spark.createDataFrame(rows, SCHEMA), ratio=0.2))
     assert found[0] == "text 0\nrare" and found[5] == "text 5"
     assert found[100] == "copied page\nof two lines" and found[200] is None
-    assert found[201] == "menu\nend" and found[202] == "menu\nother site"
+    assert found[201] == "" and found[202] == "menu\nother site"
+    assert found[302] == "small site 2" and found[310] == "same\n0"
+    assert found[320] == found[321] == "end\nmenu"  # a copied page, not a bare frame
     assert line_frequency.drop_site_boilerplate(docs).count() == docs.count()
     assert line_frequency.drop_site_boilerplate(empty).count() == 0
 
