@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimlens.functions.times import epoch_micros
+from claimlens.functions.times import epoch_micros, month_number, month_start
 from claimlens.operators.analyses import aging_bucket
 from claimlens.operators.cleaning import standardize_claims, survivor_struct
 from claimlens.plans.star import Star
@@ -56,3 +56,46 @@ def open_receivables_aging(star: Star, as_of: dt.date = dt.date(2025, 12, 31)) -
     return star.claims("payer", fact=pending).groupBy("payer_name", label.alias("age_bucket")).agg(
         F.count("*").alias("claim_count"), F.sum("billed_amount").cast("decimal(20,2)").alias("total_billed"),
         F.min("submitted_date").alias("oldest_submitted"))
+
+
+def double_billed_services(star: Star) -> DataFrame:
+    """Services billed under more than one claim: same patient, provider, procedure and day; voided claims bill nothing."""
+    paid = F.sum("paid_amount") - F.max("paid_amount")
+    return (
+        star.fact.where(F.col("claim_status") != "Voided")
+        .groupBy("patient_id", "provider_id", "cpt_code", "service_date")
+        .agg(F.count("*").alias("claim_count"), F.count_if("is_denied").alias("denied_claims"),
+             F.sum("billed_amount").cast("decimal(20,2)").alias("total_billed"), paid.cast("decimal(20,2)").alias("excess_paid"))
+        .where("claim_count > 1")
+    )
+
+
+def expected_collections(star: Star, as_of: dt.date = dt.date(2025, 12, 31)) -> DataFrame:
+    """What each submission month's claims have brought in by a month's last day, and will still bring in.
+
+    Payments of a month's claims add up over the months after it.  How much
+    they grow from one month to the next is taken from all older submission
+    months together, and a younger one is expected to grow in the same way
+    until it is as old as the oldest.  All steps after the first grouping work
+    on a row per submission month and age.
+    """
+    now = as_of.year * 12 + as_of.month - 1
+    paid = star.fact.where((F.col("claim_status") == "Paid") & (F.col("submitted_date") <= F.lit(as_of)) & (F.col("paid_date") <= F.lit(as_of)))
+    lag = F.greatest(F.lit(0), month_number("paid_date") - month_number("submitted_date"))
+    sums = paid.groupBy(month_number("submitted_date").alias("cohort"), lag.alias("lag")).agg(F.sum("paid_amount").alias("paid"))
+
+    by_age = Window.partitionBy("cohort").orderBy("lag")
+    ages = sums.groupBy("cohort").agg(F.collect_list(F.struct("lag", "paid")).alias("by_lag")).select(
+        "cohort", F.map_from_entries("by_lag").alias("by_lag"), F.explode(F.sequence(F.lit(0), F.lit(now) - F.col("cohort"))).alias("lag"))
+    running = ages.select("cohort", "lag", F.sum(F.coalesce(F.col("by_lag")[F.col("lag")], F.lit(0))).over(by_age).alias("total"))
+    steps = running.withColumn("next", F.lead("total").over(by_age))
+
+    before = F.sum(F.when(F.col("next").isNotNull(), F.col("total")))
+    growth = F.when(before > 0, F.sum("next").cast("double") / before.cast("double")).otherwise(1.0)
+    factors = steps.groupBy("lag").agg(growth.alias("growth"))
+    onwards = Window.orderBy(F.desc("lag"))  # a row per month of age
+    to_oldest = factors.select(F.col("lag"), F.product("growth").over(onwards).alias("growth"))
+    expected = F.round(F.col("total").cast("double") * F.col("growth"), 2).cast("decimal(20,2)")
+    return steps.where("next is null").join(to_oldest, "lag").select(
+        month_start("cohort").alias("submitted_month"), F.col("total").cast("decimal(20,2)").alias("paid_to_date"),
+        expected.alias("expected_total"), (expected - F.col("total")).cast("decimal(20,2)").alias("expected_remaining"))

@@ -8,6 +8,7 @@ under the session's checkpoint folder and return the table read back.
 
 from __future__ import annotations
 
+from secrets import token_bytes
 from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
@@ -116,7 +117,7 @@ def patient_care_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- load stages and warehouse loads -------------------------------------------------
 
 from claimlens.operators import cleaning  # noqa: E402
-from claimlens.plans import history, incremental, pipeline, refresh  # noqa: E402
+from claimlens.plans import history, incremental, pipeline, publish, refresh  # noqa: E402
 from claimlens.plans.warehouse import Warehouse  # noqa: E402
 from claimlens.session import work_dir  # noqa: E402
 
@@ -164,6 +165,16 @@ def recoverable_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.recoverable_rejects(prepare_load(read_sources(spark, source_dir)))
 
 
+def denial_rate_as_reported(spark: SparkSession, source_dir: str) -> DataFrame:
+    sources = read_sources(spark, source_dir)
+    return history.denial_rate_as_reported(history.load_claim_history(sources, fresh_warehouse(spark)), sources.raw_claims)
+
+
+def publish_deidentified_claims(spark: SparkSession, source_dir: str, secret: bytes | None = None) -> DataFrame:
+    """Without a secret, one is drawn and forgotten: patients' keys then match no other publication."""
+    return publish.publish_deidentified_claims(source_star(spark, source_dir).fact, fresh_warehouse(spark), secret or token_bytes(32))
+
+
 def build_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every day of the years in which loaded claims were served, submitted or paid."""
     return build_calendar_for(source_star(spark, source_dir).fact, ("service_date", "submitted_date", "paid_date"))
@@ -463,3 +474,24 @@ def payer_contract_variance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def open_receivables_aging(spark: SparkSession, source_dir: str) -> DataFrame:
     return recovery.open_receivables_aging(source_star(spark, source_dir))
+
+
+def double_billed_services(spark: SparkSession, source_dir: str) -> DataFrame:
+    return recovery.double_billed_services(source_star(spark, source_dir))
+
+
+def expected_collections(spark: SparkSession, source_dir: str) -> DataFrame:
+    return recovery.expected_collections(source_star(spark, source_dir))
+
+
+# --- denial patterns -----------------------------------------------------------------------
+
+from claimlens.operators import denial_patterns  # noqa: E402
+
+
+def denial_hotspots(spark: SparkSession, source_dir: str) -> DataFrame:
+    return denial_patterns.denial_hotspots(source_star(spark, source_dir))
+
+
+def payer_policy_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return denial_patterns.payer_policy_changes(source_star(spark, source_dir))

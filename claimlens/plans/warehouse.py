@@ -42,6 +42,7 @@ TABLE_SCHEMAS = {
     **{f"staged_{name}": schema for name, schema in SOURCE_SCHEMAS.items()},
     "claim_arrivals": f"{VERSION_SCHEMA}, valid_from timestamp_ntz, survivor {SURVIVOR_SCHEMA}",
     "claim_history": f"{VERSION_SCHEMA}, version int, valid_from timestamp_ntz, valid_to timestamp_ntz, is_current boolean",
+    "published_claims": "patient_key string, " + VERSION_SCHEMA.removeprefix("claim_id string, patient_id string, "),
     "report_control": "report string, row_count bigint, claims bigint",
     # Incremental loads: each table partitioned by the run that wrote it.
     "incremental_fact_claims": FACT_SCHEMA + ", source_file string, run int",
