@@ -13,6 +13,10 @@ accepts it, unless an earlier run already loaded it, and keys continue in
 per-batch reconciliation into ``run=N`` partitions and then records its files
 in the ``loaded_files`` manifest; readers only see runs in the manifest, so a
 run stopped at any point is simply redone by the next one.
+
+A faulty file is withdrawn by a run of its own.  It rewrites nothing: it lists
+the claims that the file had loaded, whose older rows no longer count, and
+adds the rows that take their place.
 """
 
 from __future__ import annotations
@@ -20,12 +24,13 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.operators.cleaning import (
     ALL_RULES,
     accepted_claims,
+    claim_id_key,
     dedupe_claims,
     fact_rows,
     standardize_claims,
@@ -50,18 +55,34 @@ class IncrementalState:
     last_run: int
 
     def fact(self) -> DataFrame:
-        return self.warehouse.read_runs(FACT_TABLE, self.last_run).drop("run")
+        gone = self.warehouse.read_runs("withdrawn_claims", self.last_run).select(F.col("claim_id").alias("gone"), F.col("run").alias("since"))
+        rows = self.warehouse.read_runs(FACT_TABLE, self.last_run)
+        return rows.join(gone, (F.col("claim_id") == F.col("gone")) & (F.col("run") < F.col("since")), "left_anti").drop("run")
 
     def rejects(self) -> DataFrame:
-        return self.warehouse.read_runs("batch_rejects", self.last_run).drop("run")
+        rows = self.warehouse.read_runs("batch_rejects", self.last_run)
+        return rows.join(self.withdrawn_files(), "source_file", "left_anti").select(*[c for c in rows.columns if c != "run"])
 
     def reconciliation(self) -> DataFrame:
-        return self.warehouse.read_runs("batch_reconciliation", self.last_run).drop("run")
+        """A row per file, as the last run that changed it left it."""
+        rows = self.warehouse.read_runs("batch_reconciliation", self.last_run)
+        values = [c for c in rows.columns if c not in ("source_file", "run")]
+        last = rows.groupBy("source_file").agg(F.max_by(F.struct(*values), "run").alias("r")).select("source_file", "r.*")
+        return last.join(self.withdrawn_files(), "source_file", "left_anti")
+
+    def withdrawn_files(self) -> DataFrame:
+        return self.warehouse.read_runs("withdrawn_files", self.last_run).select("source_file")
 
     def loaded_files(self) -> DataFrame:
         return self.warehouse.read_runs("loaded_files", self.last_run)
 
 
+def from_earliest_file(candidates: DataFrame) -> DataFrame:
+    """Of each claim's accepted rows, one per file, that of the first file by name."""
+    ordered = ["source_file"] + [c for c in candidates.columns if c not in ("claim_id", "source_file")]
+    return candidates.groupBy("claim_id").agg(F.min(F.struct(*ordered)).alias("__r")).select("claim_id", "__r.*")
+
+
 def load_pending_batches(
     sources,
     warehouse: Warehouse,
@@ -89,15 +110,11 @@ def load_pending_batches(
     tag_verdicts(typed, prepared.refs, rules).write.mode("overwrite").parquet(tagged_path)
     tagged = spark.read.parquet(tagged_path)
 
-    existing = warehouse.read_runs(FACT_TABLE, last_run)
     candidates = fact_rows(accepted_claims(tagged), keep=("source_file",)).join(
-        existing.select("claim_id"), "claim_id", "left_anti"
+        IncrementalState(warehouse, last_run).fact().select("claim_id"), "claim_id", "left_anti"
     )
-    cols = [c for c in candidates.columns if c != "claim_id"]
-    ordered = ["source_file"] + [c for c in cols if c != "source_file"]
-    earliest = candidates.groupBy("claim_id").agg(F.min(F.struct(*ordered)).alias("__r"))
-    new = earliest.select("claim_id", *[F.col(f"__r.{c}").alias(c) for c in ordered])
-    start = int(existing.agg(F.coalesce(F.max("claim_key"), F.lit(0))).first()[0])
+    new = from_earliest_file(candidates)
+    start = int(warehouse.read_runs(FACT_TABLE, last_run).agg(F.coalesce(F.max("claim_key"), F.lit(0))).first()[0])
     keyed = assign_dense_keys(
         new, ("source_file", "claim_id"), warehouse.staging_path("batch_fact_keys"), start_after=start
     )
@@ -147,3 +164,37 @@ def load_all_batches(sources, warehouse: Warehouse, files_per_run: int | None =
         added = state.loaded_files().where(F.col("run") > before).limit(1).count()
         if added == 0:
             return state
+
+
+def withdraw_files(sources, warehouse: Warehouse, files: Column, rules: int = ALL_RULES) -> IncrementalState:
+    """Take loaded files back out, as if they had never arrived.
+
+    ``files`` is a condition on ``source_file``.  A claim that such a file had
+    loaded takes the row of the next file that holds an acceptable one, and
+    keeps its key; without one it leaves the fact.  Only raw rows of these
+    claims are judged again.  Later loads skip withdrawn files.
+    """
+    state = IncrementalState(warehouse, last_committed_run(warehouse))
+    run = state.last_run + 1
+    present = state.loaded_files().select("source_file").distinct().join(state.withdrawn_files(), "source_file", "left_anti")
+    leaving = present.where(files)
+    if leaving.isEmpty():
+        return state
+    warehouse.write_run(leaving, "withdrawn_files", run, files=1)
+    leaving = warehouse.read("withdrawn_files").where(F.col("run") == run).select("source_file")
+    staying = present.join(leaving, "source_file", "left_anti")
+
+    warehouse.write_run(state.fact().join(leaving, "source_file", "left_semi").select("claim_id", "claim_key"), "withdrawn_claims", run)
+    lost = warehouse.read("withdrawn_claims").where(F.col("run") == run).select("claim_id", "claim_key")
+    ids = lost.select(F.col("claim_id").alias("lost_id"))
+    raw = sources.raw_claims.join(staying, "source_file", "left_semi").join(ids, claim_id_key() == F.col("lost_id"), "left_semi")
+    typed = standardize_claims(dedupe_claims(raw, extra_keys=("source_file",)), keep=("source_file",))
+    accepted = accepted_claims(tag_verdicts(typed, prepare_load(sources, rules).refs, rules))
+    restored = from_earliest_file(fact_rows(accepted, keep=("source_file",))).join(lost, "claim_id")
+    warehouse.write_run(restored.select(*FACT_COLUMNS, "source_file"), FACT_TABLE, run)
+
+    more = warehouse.read(FACT_TABLE).where(F.col("run") == run).groupBy("source_file").agg(F.count("*").alias("more"))
+    changed = state.reconciliation().join(more, "source_file").withColumn("loaded", F.col("loaded") + F.col("more")).drop("more")
+    warehouse.write_run(changed, "batch_reconciliation", run, files=1)
+    warehouse.write_run(leaving, "loaded_files", run, files=1)  # the commit point of the run
+    return IncrementalState(warehouse, run)

@@ -12,6 +12,7 @@ from secrets import token_bytes
 from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimlens.operators import analyses
 from claimlens.operators.dimensions import build_calendar_for
@@ -216,6 +217,12 @@ def incremental_claims_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return _incremental(spark, source_dir).fact()
 
 
+def withdraw_export_files(spark: SparkSession, source_dir: str, prefix: str = "claims_export_202503") -> DataFrame:
+    """The fact after all files whose names begin with ``prefix`` were loaded and taken back out."""
+    state = _incremental(spark, source_dir)
+    return incremental.withdraw_files(read_sources(spark, source_dir), state.warehouse, F.col("source_file").startswith(prefix)).fact()
+
+
 def assign_claim_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return _incremental(spark, source_dir).fact().select("claim_id", "source_file", "claim_key")
 

@@ -54,6 +54,8 @@ TABLE_SCHEMAS = {
         "quarantined bigint, unaccounted_for bigint, run int"
     ),
     "loaded_files": "source_file string, run int",
+    "withdrawn_files": "source_file string, run int",
+    "withdrawn_claims": "claim_id string, claim_key bigint, run int",
 }
 
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from claimlens.operators.cleaning import dedupe_claims, standardize_claims, tag_verdicts
-from claimlens.plans.incremental import FACT_TABLE, load_all_batches, load_pending_batches
+from claimlens.plans.incremental import FACT_TABLE, load_all_batches, load_pending_batches, withdraw_files
 from claimlens.plans.star import prepare_load
 from claimlens.plans.warehouse import Warehouse
 from claimlens.sources.files import read_sources
@@ -59,3 +59,25 @@ def test_resume_after_stop(spark, sf_small, scratch):
     assert a == b
     again = load_pending_batches(sources, wh)
     assert sorted(tuple(r) for r in again.fact().collect()) == a
+
+
+def test_withdrawn_files_leave_no_trace(spark, sf_small, scratch):
+    sources = read_sources(spark, sf_small)
+    faulty = F.col("source_file").startswith("claims_export_202503")
+    rest = sources.replace(raw_claims=sources.raw_claims.where(~faulty))
+    clean = load_all_batches(rest, Warehouse(spark, os.path.join(scratch, "clean")))
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    keys = {r["claim_id"]: r["claim_key"] for r in load_all_batches(sources, wh).fact().collect()}
+
+    def rows(df, *without):
+        return sorted(map(str, df.drop("logged_at", *without).collect()))
+
+    for _ in range(2):  # again changes nothing, and neither does a load
+        state = withdraw_files(sources, wh, faulty)
+        fact = state.fact()
+        assert rows(fact, "claim_key") == rows(clean.fact(), "claim_key")
+        assert all(keys[r["claim_id"]] == r["claim_key"] for r in fact.collect()) and 0 < fact.count() < len(keys)
+        assert rows(state.rejects()) == rows(clean.rejects())
+        assert rows(state.reconciliation()) == rows(clean.reconciliation())
+        load_pending_batches(sources, wh)
+    assert withdraw_files(sources, wh, F.lit(False)).fact().count() == fact.count()
