@@ -11,6 +11,7 @@ from claimlens.schemas import SOURCE_TABLES
 
 JOBS = [
     jobs.stream_claims_to_fact,
+    jobs.stream_daily_intake,
 ]
 
 
