@@ -12,6 +12,7 @@ from claimlens.schemas import SOURCE_TABLES
 JOBS = [
     jobs.stream_claims_to_fact,
     jobs.stream_daily_intake,
+    jobs.stream_hourly_arrivals_watermarked,
 ]
 
 
