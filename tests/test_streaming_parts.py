@@ -13,6 +13,7 @@ JOBS = [
     jobs.stream_claims_to_fact,
     jobs.stream_daily_intake,
     jobs.stream_hourly_arrivals_watermarked,
+    jobs.stream_reject_log,
 ]
 
 
