@@ -14,6 +14,7 @@ JOBS = [
     jobs.stream_daily_intake,
     jobs.stream_hourly_arrivals_watermarked,
     jobs.stream_reject_log,
+    jobs.stream_status_change_alerts,
 ]
 
 
