@@ -119,10 +119,10 @@ def load_claims_warehouse(
 
     reject_log = write_reject_log(tagged, warehouse, when)
     load_dimensions(prepared, warehouse)
-    append_new_facts(fact_rows(accepted_claims(tagged)), warehouse)
     # of this feed, whenever it was loaded, so that a rerun and a later feed give true counts
     accepted_ids = accepted_claims(tagged).select("claim_id")
-    loaded = warehouse.read("fact_claims").join(accepted_ids, "claim_id", "left_semi").count()
+    loaded_before = warehouse.read("fact_claims").join(accepted_ids, "claim_id", "left_semi").count()
+    loaded = loaded_before + append_new_facts(fact_rows(accepted_claims(tagged)), warehouse)
 
     # the feed's rows were counted while duplicates were removed, so it isn't read again
     passed = F.col("rejection_reason").isNull()
