@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from claimlens.functions.parsing import parse_amount
 from claimlens.plans.warehouse import Warehouse
 
 
@@ -13,3 +14,9 @@ def test_first_load_joins_no_missing_table(spark, scratch):
     claims = spark.range(5).selectExpr("string(id) claim_id")
     stored = Warehouse(spark, scratch).read("fact_claims").select("claim_id")
     assert "Join" not in plan(claims.join(stored, "claim_id", "left_anti"))
+
+
+def test_amount_text_is_matched_once(spark):
+    amounts = spark.range(5).selectExpr("string(id) s").select(parse_amount("s").alias("amount"))
+    text = plan(amounts).lower()
+    assert text.count("regexp_") + text.count("rlike") == 1
