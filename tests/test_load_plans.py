@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from claimlens.functions.parsing import parse_amount
+from claimlens.plans.history import load_claim_history
 from claimlens.plans.warehouse import Warehouse
+from claimlens.sources.files import read_sources
 
 
 def plan(df) -> str:
@@ -20,3 +22,9 @@ def test_amount_text_is_matched_once(spark):
     amounts = spark.range(5).selectExpr("string(id) s").select(parse_amount("s").alias("amount"))
     text = plan(amounts).lower()
     assert text.count("regexp_") + text.count("rlike") == 1
+
+
+def test_new_arrivals_are_written_once(spark, sf_small, scratch):
+    warehouse = Warehouse(spark, scratch)
+    assert load_claim_history(read_sources(spark, sf_small), warehouse).count() > 0
+    assert warehouse.exists("claim_arrivals") and not warehouse.exists("_staging/new_arrivals")
