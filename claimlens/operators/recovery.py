@@ -11,7 +11,7 @@ from claimlens.functions.times import epoch_micros, month_number, month_start
 from claimlens.operators.analyses import aging_bucket
 from claimlens.operators.cleaning import standardize_claims, survivor_struct
 from claimlens.plans.star import Star
-from claimlens.schemas import NOT_DENIED_CODE
+from claimlens.schemas import CLAIM_COLUMNS, NOT_DENIED_CODE
 
 
 def denial_appeal_candidates(raw: DataFrame) -> DataFrame:
@@ -21,17 +21,18 @@ def denial_appeal_candidates(raw: DataFrame) -> DataFrame:
     if that came later.  Of rows received at once, the one that deduplication
     would keep counts.
     """
-    order = F.struct(*[F.col(c) for c in raw.columns if c not in ("received_at", "source_file")])
-    rows = standardize_claims(raw.withColumn("__raw", order), keep=("received_at", "__raw"))
-    survivor, time = survivor_struct(prefix="__raw."), epoch_micros("received_at")
+    # rows that differ in the raw id only say the same
+    rows = standardize_claims(raw.withColumn("__raw", F.struct(*CLAIM_COLUMNS[1:])), keep=("received_at", "__raw"))
+    survivor, time = survivor_struct(CLAIM_COLUMNS[1:], prefix="__raw."), epoch_micros("received_at")
+    is_denial, is_payment = F.col("claim_status") == "Denied", (F.col("claim_status") == "Paid") & (F.col("paid_amount") > 0)
     denied = F.struct(time.alias("t"), survivor.alias("s"), "received_at", F.coalesce("denial_code", F.lit(NOT_DENIED_CODE)).alias("code"),
                       "billed_amount")
     paid = F.struct((-time).alias("t"), survivor.alias("s"), "received_at", "paid_amount")
     return (
-        rows.where(F.col("claim_id").isNotNull() & F.col("payer_id").isNotNull())
+        rows.where(F.col("claim_id").isNotNull() & F.col("payer_id").isNotNull() & (is_denial | is_payment))
         .groupBy("claim_id", "payer_id")
-        .agg(F.min(F.when(F.col("claim_status") == "Denied", denied)).alias("d"),
-             F.min(F.when((F.col("claim_status") == "Paid") & (F.col("paid_amount") > 0), paid)).alias("p"))
+        .agg(F.min(F.when(is_denial, denied)).alias("d"),
+             F.min(F.when(is_payment, paid)).alias("p"))
         .where(F.col("p.received_at") > F.col("d.received_at"))
         .select("claim_id", "payer_id", F.col("d.code").alias("denial_code"), "d.billed_amount", F.col("d.received_at").alias("denied_at"),
                 F.col("p.paid_amount").alias("recovered_amount"), F.col("p.received_at").alias("recovered_at"))

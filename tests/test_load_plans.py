@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from claimlens.functions.parsing import parse_amount
+from claimlens.operators.recovery import denial_appeal_candidates
 from claimlens.plans.history import load_claim_history
 from claimlens.plans.warehouse import Warehouse
-from claimlens.sources.files import read_sources
+from claimlens.sources.files import read_source, read_sources
 
 
 def plan(df) -> str:
@@ -28,3 +29,8 @@ def test_new_arrivals_are_written_once(spark, sf_small, scratch):
     warehouse = Warehouse(spark, scratch)
     assert load_claim_history(read_sources(spark, sf_small), warehouse).count() > 0
     assert warehouse.exists("claim_arrivals") and not warehouse.exists("_staging/new_arrivals")
+
+
+def test_appeals_group_only_denials_and_payments(spark, sf_small):
+    grouped = plan(denial_appeal_candidates(read_source(spark, sf_small, "raw_claims"))).split("Aggregate", 1)[1]
+    assert any("Filter" in line and "= Denied" in line for line in grouped.splitlines()[1:])
