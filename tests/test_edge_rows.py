@@ -70,3 +70,9 @@ def test_dedupe_survivor_is_deterministic(spark):
             (r["claim_id"] or "", r["billed_amount"]) for r in dedupe_claims(raw.repartition(parts)).collect()
         )
         assert got == [("", "1"), ("A1", "10.00"), ("a1", "5")]
+
+
+def test_rows_without_id_form_a_group_for_null_and_one_for_blank(spark):
+    raw = _raw(spark, [{"claim_id": i, "billed_amount": str(n)} for n, i in enumerate([None, "", "  ", None, "A1", " A1", ""])])
+    got = {r["claim_id"]: (r["billed_amount"], r["n"]) for r in dedupe_claims(raw, count="n").collect()}
+    assert got == {None: ("0", 2), "": ("1", 3), "A1": ("4", 2)}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from claimlens.functions.parsing import parse_amount
+from claimlens.operators.cleaning import dedupe_claims
 from claimlens.operators.recovery import denial_appeal_candidates
 from claimlens.plans.history import load_claim_history
 from claimlens.plans.warehouse import Warehouse
@@ -34,3 +35,8 @@ def test_new_arrivals_are_written_once(spark, sf_small, scratch):
 def test_appeals_group_only_denials_and_payments(spark, sf_small):
     grouped = plan(denial_appeal_candidates(read_source(spark, sf_small, "raw_claims"))).split("Aggregate", 1)[1]
     assert any("Filter" in line and "denied" in line.lower() for line in grouped.splitlines()[1:])
+
+
+def test_claims_are_dealt_out_by_id_before_they_are_sorted(spark, sf_small):
+    steps = plan(dedupe_claims(read_source(spark, sf_small, "raw_claims")))
+    assert "RepartitionByExpression" in steps.split("Aggregate", 1)[1].split("Aggregate", 1)[0]
