@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from claimlens.functions.parsing import parse_amount
 from claimlens.operators.cleaning import dedupe_claims
+from claimlens.operators.quality import duplicate_claim_report
 from claimlens.operators.recovery import denial_appeal_candidates
 from claimlens.plans.history import load_claim_history
 from claimlens.plans.warehouse import Warehouse
@@ -40,3 +41,8 @@ def test_appeals_group_only_denials_and_payments(spark, sf_small):
 def test_claims_are_dealt_out_by_id_before_they_are_sorted(spark, sf_small):
     steps = plan(dedupe_claims(read_source(spark, sf_small, "raw_claims")))
     assert "RepartitionByExpression" in steps.split("Aggregate", 1)[1].split("Aggregate", 1)[0]
+
+
+def test_distinct_values_are_counted_of_repeated_claims_only(spark, sf_small):
+    copied = plan(duplicate_claim_report(read_source(spark, sf_small, "raw_claims"))).split("Expand", 1)[1]
+    assert "LeftSemi" in copied
