@@ -6,7 +6,8 @@ from claimlens.functions.parsing import parse_amount
 from claimlens.operators.cleaning import dedupe_claims
 from claimlens.operators.quality import duplicate_claim_report
 from claimlens.operators.recovery import denial_appeal_candidates
-from claimlens.plans.history import load_claim_history
+from claimlens.plans.history import load_claim_history, recoverable_rejects
+from claimlens.plans.star import prepare_load
 from claimlens.plans.warehouse import Warehouse
 from claimlens.sources.files import read_source, read_sources
 
@@ -46,3 +47,7 @@ def test_claims_are_dealt_out_by_id_before_they_are_sorted(spark, sf_small):
 def test_distinct_values_are_counted_of_repeated_claims_only(spark, sf_small):
     copied = plan(duplicate_claim_report(read_source(spark, sf_small, "raw_claims"))).split("Expand", 1)[1]
     assert "LeftSemi" in copied
+
+
+def test_only_rows_of_rejected_claims_are_judged_again(spark, sf_small):
+    assert "LeftSemi" in plan(recoverable_rejects(prepare_load(read_sources(spark, sf_small))))
