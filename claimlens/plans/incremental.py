@@ -80,7 +80,8 @@ class IncrementalState:
 def from_earliest_file(candidates: DataFrame) -> DataFrame:
     """Of each claim's accepted rows, one per file, that of the first file by name."""
     ordered = ["source_file"] + [c for c in candidates.columns if c not in ("claim_id", "source_file")]
-    return candidates.groupBy("claim_id").agg(F.min(F.struct(*ordered)).alias("__r")).select("claim_id", "__r.*")
+    dealt = candidates.repartition("claim_id")  # else the minimum would sort whole input splits as well
+    return dealt.groupBy("claim_id").agg(F.min(F.struct(*ordered)).alias("__r")).select("claim_id", "__r.*")
 
 
 def load_pending_batches(

@@ -7,6 +7,7 @@ from claimlens.operators.cleaning import dedupe_claims
 from claimlens.operators.quality import duplicate_claim_report
 from claimlens.operators.recovery import denial_appeal_candidates
 from claimlens.plans.history import load_claim_history, recoverable_rejects
+from claimlens.plans.incremental import from_earliest_file
 from claimlens.plans.star import prepare_load
 from claimlens.plans.warehouse import Warehouse
 from claimlens.sources.files import read_source, read_sources
@@ -51,3 +52,8 @@ def test_distinct_values_are_counted_of_repeated_claims_only(spark, sf_small):
 
 def test_only_rows_of_rejected_claims_are_judged_again(spark, sf_small):
     assert "LeftSemi" in plan(recoverable_rejects(prepare_load(read_sources(spark, sf_small))))
+
+
+def test_first_file_is_found_after_rows_are_dealt_out(spark):
+    rows = spark.range(5).selectExpr("string(id) claim_id", "'f' source_file", "'x' patient_id")
+    assert "RepartitionByExpression" in plan(from_earliest_file(rows)).split("Aggregate", 1)[1]
