@@ -29,6 +29,7 @@ ship_by_value(__name__)
 TRAIN_YEAR = 2024
 SCORE_YEAR = 2025
 CATEGORICAL = ("payer_key", "provider_key", "cpt_code")
+FEATURES = (*CATEGORICAL, "weekday_key", "log_billed", "filing_lag")
 
 
 def submission_features(star: Star) -> DataFrame:
@@ -69,7 +70,7 @@ def fit_logistic(train: DataFrame, reg: float, **options) -> PipelineModel:
 def denial_risk_model(star: Star, reg: float = 0.001) -> DataFrame:
     """Probability of denial for each 2025 claim from a logistic model fit on 2024 claims."""
     rows = submission_features(star).withColumn("label", F.col("is_denied").cast("double"))
-    train = rows.where(F.col("__year") == TRAIN_YEAR).persist()
+    train = rows.where(F.col("__year") == TRAIN_YEAR).select("label", *FEATURES).persist()
     model = fit_logistic(train, reg)
     train.unpersist()
     scored = model.transform(rows.where(F.col("__year") == SCORE_YEAR))

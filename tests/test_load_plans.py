@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import pytest
+
 from claimlens.functions.parsing import parse_amount
+from claimlens.operators import models
 from claimlens.operators.cleaning import dedupe_claims
 from claimlens.operators.quality import duplicate_claim_report
 from claimlens.operators.recovery import denial_appeal_candidates
+from claimlens.plans import jobs
 from claimlens.plans.history import load_claim_history, recoverable_rejects
 from claimlens.plans.incremental import from_earliest_file
 from claimlens.plans.star import prepare_load
@@ -57,3 +61,18 @@ def test_only_rows_of_rejected_claims_are_judged_again(spark, sf_small):
 def test_first_file_is_found_after_rows_are_dealt_out(spark):
     rows = spark.range(5).selectExpr("string(id) claim_id", "'f' source_file", "'x' patient_id")
     assert "RepartitionByExpression" in plan(from_earliest_file(rows)).split("Aggregate", 1)[1]
+
+
+def test_models_keep_only_what_they_learn_from(spark, sf_small, monkeypatch):
+    class Kept(Exception):
+        pass
+
+    def stop(df, *a):
+        raise Kept(df.columns)
+
+    star = jobs.source_star(spark, sf_small)
+    monkeypatch.setattr(type(star.fact), "persist", stop)
+    for model in (models.denial_risk_model,):
+        with pytest.raises(Kept) as kept:
+            model(star)
+        assert "log_billed" in kept.value.args[0] and not {"claim_id", "patient_id", "paid_amount"} & set(kept.value.args[0])
