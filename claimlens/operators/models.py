@@ -125,7 +125,7 @@ def denial_category_classifier(star: Star, regs=(0.01, 0.1), margin: float = 0.0
         .join(reasons, "denial_code")
         .join(cats, "cpt_code", "left")
     )
-    train_all = rows.where(F.col("__year") == TRAIN_YEAR).persist()
+    train_all = rows.where(F.col("__year") == TRAIN_YEAR).select("denial_category", "payer_id", "cpt_category", "__month", *FEATURES).persist()
     fit_part = train_all.where(F.col("__month") <= 9)
     holdout = train_all.where(F.col("__month") > 9)
     candidates = [("mode", ["payer_id"]), ("mode", ["payer_id", "cpt_category"])] + [("logistic", r) for r in regs]

@@ -72,7 +72,7 @@ def test_models_keep_only_what_they_learn_from(spark, sf_small, monkeypatch):
 
     star = jobs.source_star(spark, sf_small)
     monkeypatch.setattr(type(star.fact), "persist", stop)
-    for model in (models.denial_risk_model,):
+    for model in (models.denial_risk_model, models.denial_category_classifier):
         with pytest.raises(Kept) as kept:
             model(star)
         assert "log_billed" in kept.value.args[0] and not {"claim_id", "patient_id", "paid_amount"} & set(kept.value.args[0])
