@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hmac
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,11 +15,25 @@ from claimlens.plans.warehouse import Warehouse, schema_of
 ship_by_value(__name__)
 
 
+def pseudonyms(secret: bytes) -> Callable[[str | None], tuple[str, int]]:
+    """A function that gives a patient's key and the days, 1 to 365, by which their dates move back.
+
+    The secret is prepared once and not for every patient, which would take longer than the codes themselves.
+    """
+    key, shift = hmac.new(secret, b"key", "sha256"), hmac.new(secret, b"shift", "sha256")
+
+    def of(patient_id: str | None) -> tuple[str, int]:
+        name = b"-" if patient_id is None else b"+" + patient_id.encode()
+        (k := key.copy()).update(name)
+        (s := shift.copy()).update(name)
+        return k.hexdigest(), int.from_bytes(s.digest(), "big") % 365 + 1
+
+    return of
+
+
 def pseudonym(patient_id: str | None, secret: bytes) -> tuple[str, int]:
-    """A patient's key and the days, 1 to 365, by which their dates move back."""
-    name = b"-" if patient_id is None else b"+" + patient_id.encode()
-    shift = int.from_bytes(hmac.digest(secret, b"shift" + name, "sha256"), "big") % 365 + 1
-    return hmac.digest(secret, b"key" + name, "sha256").hex(), shift
+    """One patient's key and shift."""
+    return pseudonyms(secret)(patient_id)
 
 
 def deidentified(fact: DataFrame, secret: bytes) -> DataFrame:
@@ -31,8 +45,9 @@ def deidentified(fact: DataFrame, secret: bytes) -> DataFrame:
     """
 
     def replace(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        replacement = pseudonyms(secret)
         for ids in batches:
-            keys, shifts = zip(*[pseudonym(i.as_py(), secret) for i in ids]) if len(ids) else ((), ())
+            keys, shifts = zip(*map(replacement, ids.to_pylist())) if len(ids) else ((), ())
             yield pa.StructArray.from_arrays([pa.array(keys, pa.string()), pa.array(shifts, pa.int32())], ["key", "shift"])
 
     replaced = F.arrow_udf(replace, "key string, shift int", F.ArrowUDFType.SCALAR_ITER)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hmac
 import os
 from collections import Counter, defaultdict
 
@@ -44,3 +45,13 @@ def test_secret_is_in_no_plan_and_never_short(spark, sf_small, scratch):
     assert SECRET.decode() not in plan and SECRET.hex() not in plan.lower()
     with pytest.raises(ValueError):
         publish.publish_deidentified_claims(fact, Warehouse(spark, scratch), b"short")
+
+
+def test_secret_is_prepared_once_for_all_patients(monkeypatch):
+    prepared, new = [], hmac.new
+    monkeypatch.setattr(hmac, "new", lambda *a: prepared.append(a) or new(*a))
+    replacement = publish.pseudonyms(SECRET)
+    for patient, name in (("PT1", b"+PT1"), ("", b"+"), ("\u00e9", "+\u00e9".encode()), (None, b"-")):  # made up for the test
+        shift = int.from_bytes(hmac.digest(SECRET, b"shift" + name, "sha256"), "big") % 365 + 1
+        assert replacement(patient) == (hmac.digest(SECRET, b"key" + name, "sha256").hex(), shift)
+    assert len(prepared) == 2
