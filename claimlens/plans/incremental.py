@@ -108,7 +108,7 @@ def load_pending_batches(
     deduped = dedupe_claims(pending, extra_keys=("source_file",))
     typed = standardize_claims(deduped, keep=("source_file",))
     tagged_path = warehouse.staging_path("batch_validated")
-    tag_verdicts(typed, prepared.refs, rules).write.mode("overwrite").parquet(tagged_path)
+    tag_verdicts(typed, prepared.refs, rules).write.mode("overwrite").option("compression", "zstd").parquet(tagged_path)
     tagged = spark.read.parquet(tagged_path)
 
     candidates = fact_rows(accepted_claims(tagged), keep=("source_file",)).join(
