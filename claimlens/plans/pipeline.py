@@ -114,8 +114,9 @@ def load_claims_warehouse(
     prepared = prepare_load(sources, rules, count="raw_rows")  # validates dimensions before any write
     when = load_time(logged_at)
 
-    warehouse.overwrite(prepared.tagged, "_staging/claims_validated")
-    tagged = spark.read.parquet(warehouse.path("_staging/claims_validated"))
+    tagged_path = warehouse.staging_path("claims_validated")
+    prepared.tagged.write.mode("overwrite").option("compression", "zstd").parquet(tagged_path)
+    tagged = spark.read.parquet(tagged_path)
 
     reject_log = write_reject_log(tagged, warehouse, when)
     load_dimensions(prepared, warehouse)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from claimlens.functions.parsing import parse_amount
 from claimlens.operators import models
@@ -12,6 +13,7 @@ from claimlens.operators.recovery import denial_appeal_candidates
 from claimlens.plans import jobs
 from claimlens.plans.history import load_claim_history, recoverable_rejects
 from claimlens.plans.incremental import from_earliest_file
+from claimlens.plans.pipeline import load_claims_warehouse
 from claimlens.plans.star import prepare_load
 from claimlens.plans.warehouse import Warehouse
 from claimlens.sources.files import read_source, read_sources
@@ -76,3 +78,11 @@ def test_models_keep_only_what_they_learn_from(spark, sf_small, monkeypatch):
         with pytest.raises(Kept) as kept:
             model(star)
         assert "log_billed" in kept.value.args[0] and not {"claim_id", "patient_id", "paid_amount"} & set(kept.value.args[0])
+
+
+def test_staged_rows_are_packed_tightly(spark, sf_small, scratch):
+    load_claims_warehouse(read_sources(spark, sf_small), Warehouse(spark, scratch))
+    staged = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{scratch}/_staging").select("path")
+    for step in ("claims_validated", "new_fact_keys"):
+        files = [r.path for r in staged.where(F.col("path").contains(f"/{step}/") & F.col("path").endswith(".parquet")).collect()]
+        assert files and all(f.endswith(".zstd.parquet") for f in files)
