@@ -6,7 +6,8 @@ Stages, in order (each fails when its input is missing):
 2. Stage and validate the dimension files; conflicting keys or overflowing
    values fail the load before anything is written.
 3. Deduplicate, standardize and validate the claims, and write the tagged
-   rows once, so both sinks read the same materialized rows.
+   rows once, in the order of their ids, so both sinks read the same
+   materialized rows and keys need no further sort.
 4. Replace the reject log.
 5. Insert unseen dimension rows (the not-denied reason included).
 6. Append fact rows for claim ids not yet in the fact, with dense keys
@@ -24,9 +25,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimlens.operators.cleaning import ALL_RULES, accepted_claims, fact_rows, quarantine_claims
+from claimlens.operators.cleaning import ALL_RULES, fact_rows, quarantine_claims
 from claimlens.operators.dimensions import DIMENSIONS, new_dimension_rows
-from claimlens.operators.keys import assign_dense_keys
+from claimlens.operators.keys import keys_from_places, part_offsets, place_in_order
 from claimlens.plans.star import PreparedLoad, Star, prepare_load
 from claimlens.plans.warehouse import Warehouse, schema_of
 from claimlens.schemas import DIMENSION_SOURCES, FACT_COLUMNS, SERVICE_MONTH, SOURCE_TABLES
@@ -67,15 +68,22 @@ def load_dimensions(prepared: PreparedLoad, warehouse: Warehouse, tables=None) -
     return added
 
 
-def append_new_facts(accepted_fact: DataFrame, warehouse: Warehouse, order_cols=("claim_id",)) -> int:
-    """Append fact rows whose claim_id is not in the fact yet; returns rows appended."""
-    existing = warehouse.read("fact_claims")
-    new = accepted_fact.join(existing.select("claim_id"), "claim_id", "left_anti")
-    start = existing.agg(F.coalesce(F.max("claim_key"), F.lit(0))).first()[0]
-    keyed = assign_dense_keys(new, order_cols, warehouse.staging_path("new_fact_keys"), start_after=int(start))
-    keyed = keyed.select(*FACT_COLUMNS)
-    warehouse.append(keyed, "fact_claims")
-    return warehouse.spark.read.parquet(warehouse.staging_path("new_fact_keys")).count()
+def mark_new_claims(tagged: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Judged claims with ``is_new``: accepted, and not in the fact yet."""
+    known = warehouse.read("fact_claims").select(F.col("claim_id").alias("__known"))
+    marked = tagged.join(known, F.col("claim_id") == F.col("__known"), "left")
+    return marked.withColumn("is_new", F.col("rejection_reason").isNull() & F.col("__known").isNull()).drop("__known")
+
+
+def append_new_facts(placed: DataFrame, warehouse: Warehouse) -> int:
+    """Append stored new claims, with keys by their places after the largest key present; returns rows appended."""
+    rows, last_key = warehouse.read("fact_claims").agg(F.count("*"), F.coalesce(F.max("claim_key"), F.lit(0))).first()
+    offsets = warehouse.staging_path("new_fact_keys")
+    part_offsets(placed).write.mode("overwrite").option("compression", "zstd").parquet(offsets)
+    new = fact_rows(placed, keep=("__part", "__pos"))
+    keyed = keys_from_places(new, warehouse.spark.read.parquet(offsets), start_after=int(last_key))
+    warehouse.append(keyed.select(*FACT_COLUMNS), "fact_claims")
+    return warehouse.read("fact_claims").count() - rows
 
 
 @dataclass(frozen=True)
@@ -111,23 +119,24 @@ def load_claims_warehouse(
 ) -> LoadReport:
     """Run every stage of the batch load into ``warehouse``."""
     spark = warehouse.spark
-    prepared = prepare_load(sources, rules, count="raw_rows")  # validates dimensions before any write
+    prepared = prepare_load(sources, rules, count="raw_rows", order="__id")  # validates dimensions before any write
     when = load_time(logged_at)
 
     tagged_path = warehouse.staging_path("claims_validated")
-    prepared.tagged.write.mode("overwrite").option("compression", "zstd").parquet(tagged_path)
+    placed = place_in_order(mark_new_claims(prepared.tagged, warehouse), "__id", "is_new").drop("__id")
+    placed.write.mode("overwrite").option("compression", "zstd").parquet(tagged_path)
     tagged = spark.read.parquet(tagged_path)
 
     reject_log = write_reject_log(tagged, warehouse, when)
     load_dimensions(prepared, warehouse)
-    # of this feed, whenever it was loaded, so that a rerun and a later feed give true counts
-    accepted_ids = accepted_claims(tagged).select("claim_id")
-    loaded_before = warehouse.read("fact_claims").join(accepted_ids, "claim_id", "left_semi").count()
-    loaded = loaded_before + append_new_facts(fact_rows(accepted_claims(tagged)), warehouse)
+    appended = append_new_facts(tagged.where("is_new"), warehouse)
 
     # the feed's rows were counted while duplicates were removed, so it isn't read again
     passed = F.col("rejection_reason").isNull()
-    raw_rows, distinct_ids, accepted = tagged.agg(F.coalesce(F.sum("raw_rows"), F.lit(0)), F.count("*"), F.count_if(passed)).first()
+    raw_rows, distinct_ids, accepted, loaded_before = tagged.agg(
+        F.coalesce(F.sum("raw_rows"), F.lit(0)), F.count("*"), F.count_if(passed), F.count_if(passed & ~F.col("is_new"))
+    ).first()
+    loaded = loaded_before + appended  # of this feed, whenever it was loaded, so that a rerun and a later feed give true counts
     rejects = reject_log.count()
 
     def write_row(table: str, rows: list[tuple]) -> None:

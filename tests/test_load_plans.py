@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from claimlens.functions.parsing import parse_amount
 from claimlens.operators import models
 from claimlens.operators.cleaning import dedupe_claims
+from claimlens.operators.keys import place_in_order
 from claimlens.operators.quality import duplicate_claim_report
 from claimlens.operators.recovery import denial_appeal_candidates
 from claimlens.plans import jobs
 from claimlens.plans.history import load_claim_history, recoverable_rejects
 from claimlens.plans.incremental import from_earliest_file
-from claimlens.plans.pipeline import load_claims_warehouse
+from claimlens.plans.pipeline import load_claims_warehouse, mark_new_claims
 from claimlens.plans.star import prepare_load
 from claimlens.plans.warehouse import Warehouse
 from claimlens.sources.files import read_source, read_sources
@@ -23,6 +24,10 @@ def plan(df) -> str:
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def steps_taken(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_first_load_joins_no_missing_table(spark, scratch):
     claims = spark.range(5).selectExpr("string(id) claim_id")
     stored = Warehouse(spark, scratch).read("fact_claims").select("claim_id")
@@ -65,6 +70,25 @@ def test_first_file_is_found_after_rows_are_dealt_out(spark):
     assert "RepartitionByExpression" in plan(from_earliest_file(rows)).split("Aggregate", 1)[1]
 
 
+def test_keys_need_no_shuffle_after_duplicates_are_removed(spark, sf_small, scratch):
+    tagged = prepare_load(read_sources(spark, sf_small), order="__id").tagged
+    placed = place_in_order(mark_new_claims(tagged, Warehouse(spark, scratch)), "__id", "is_new")
+    assert steps_taken(placed).count("Exchange rangepartitioning") == 1
+
+
+def test_later_load_continues_keys_in_order_of_ids(spark, sf_small, scratch):
+    sources, warehouse = read_sources(spark, sf_small), Warehouse(spark, scratch)
+    part = sources.replace(raw_claims=sources.raw_claims.where(F.crc32(F.trim("claim_id")) % 3 == 0))
+    first = {r.claim_id: r.claim_key for r in load_claims_warehouse(part, warehouse).fact.collect()}
+    report = load_claims_warehouse(sources, warehouse)
+    fact = {r.claim_id: r.claim_key for r in report.fact.collect()}
+    added = sorted(set(fact) - set(first))
+    assert first and added and sorted(first) == sorted(first, key=first.get)
+    assert fact == first | {c: len(first) + i for i, c in enumerate(added, 1)}
+    audit = report.audit.first()
+    assert audit.loaded_to_fact == len(fact) == report.fact.count() and audit.unaccounted_for == 0
+
+
 def test_models_keep_only_what_they_learn_from(spark, sf_small, monkeypatch):
     class Kept(Exception):
         pass
