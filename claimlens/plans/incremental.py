@@ -24,7 +24,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlens.operators.cleaning import (
@@ -84,6 +84,19 @@ def from_earliest_file(candidates: DataFrame) -> DataFrame:
     return dealt.groupBy("claim_id").agg(F.min(F.struct(*ordered)).alias("__r")).select("claim_id", "__r.*")
 
 
+def mark_new_claims(tagged: DataFrame, known_ids: DataFrame) -> DataFrame:
+    """Judged claims with ``is_new``: accepted, not loaded before, and in the first file, by name, that has such a row.
+
+    Rows must carry the trimmed id as ``__id``.  Those dealt out by it aren't
+    shuffled again.
+    """
+    known = known_ids.select(F.col("claim_id").alias("__known"))
+    marked = tagged.join(known, F.col("__id") == F.col("__known"), "left")
+    loadable = F.col("rejection_reason").isNull() & F.col("__known").isNull()
+    so_far = F.count_if(loadable).over(Window.partitionBy("__id").orderBy("source_file"))
+    return marked.withColumn("is_new", loadable & (so_far == 1)).drop("__known", "__id")
+
+
 def load_pending_batches(
     sources,
     warehouse: Warehouse,
@@ -105,16 +118,14 @@ def load_pending_batches(
         first = pending.select("source_file").distinct().orderBy("source_file").limit(max_files)
         pending = pending.join(F.broadcast(first), "source_file", "left_semi")
 
-    deduped = dedupe_claims(pending, extra_keys=("source_file",))
-    typed = standardize_claims(deduped, keep=("source_file",))
+    deduped = dedupe_claims(pending, extra_keys=("source_file",), dealt_by="__id")
+    typed = standardize_claims(deduped, keep=("source_file", "__id"))
+    known_ids = IncrementalState(warehouse, last_run).fact().select("claim_id")
     tagged_path = warehouse.staging_path("batch_validated")
-    tag_verdicts(typed, prepared.refs, rules).write.mode("overwrite").option("compression", "zstd").parquet(tagged_path)
+    mark_new_claims(tag_verdicts(typed, prepared.refs, rules), known_ids).write.mode("overwrite").option("compression", "zstd").parquet(tagged_path)
     tagged = spark.read.parquet(tagged_path)
 
-    candidates = fact_rows(accepted_claims(tagged), keep=("source_file",)).join(
-        IncrementalState(warehouse, last_run).fact().select("claim_id"), "claim_id", "left_anti"
-    )
-    new = from_earliest_file(candidates)
+    new = fact_rows(tagged.where("is_new"), keep=("source_file",))
     start = int(warehouse.read_runs(FACT_TABLE, last_run).agg(F.coalesce(F.max("claim_key"), F.lit(0))).first()[0])
     keyed = assign_dense_keys(
         new, ("source_file", "claim_id"), warehouse.staging_path("batch_fact_keys"), start_after=start

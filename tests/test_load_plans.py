@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from claimlens.functions.parsing import parse_amount
 from claimlens.operators import models
-from claimlens.operators.cleaning import dedupe_claims
+from claimlens.operators.cleaning import dedupe_claims, standardize_claims, tag_verdicts
 from claimlens.operators.keys import place_in_order
 from claimlens.operators.quality import duplicate_claim_report
 from claimlens.operators.recovery import denial_appeal_candidates
-from claimlens.plans import jobs
+from claimlens.plans import incremental, jobs
 from claimlens.plans.history import load_claim_history, recoverable_rejects
 from claimlens.plans.incremental import from_earliest_file
 from claimlens.plans.pipeline import load_claims_warehouse, mark_new_claims
@@ -76,6 +76,15 @@ def test_keys_need_no_shuffle_after_duplicates_are_removed(spark, sf_small, scra
     assert steps_taken(placed).count("Exchange rangepartitioning") == 1
 
 
+def test_first_file_needs_no_shuffle_after_duplicates_are_removed(spark, sf_small):
+    sources = read_sources(spark, sf_small)
+    typed = standardize_claims(dedupe_claims(sources.raw_claims, ("source_file",), dealt_by="__id"), keep=("source_file", "__id"))
+    tagged = tag_verdicts(typed, prepare_load(sources).refs)
+    marked = incremental.mark_new_claims(tagged, spark.createDataFrame([], "claim_id string").limit(0))
+    between = steps_taken(marked).split("Window", 1)[1].split("SortAggregate", 1)[0]
+    assert "hashpartitioning" not in between and "Sort " not in between
+
+
 def test_later_load_continues_keys_in_order_of_ids(spark, sf_small, scratch):
     sources, warehouse = read_sources(spark, sf_small), Warehouse(spark, scratch)
     part = sources.replace(raw_claims=sources.raw_claims.where(F.crc32(F.trim("claim_id")) % 3 == 0))
